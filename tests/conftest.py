@@ -15,8 +15,10 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    folder = tempfile.mkdtemp(prefix="tabml-test-")
     session = (
         SparkSession.builder.master("local[8]")
+        .config("spark.checkpoint.dir", folder)
         .appName("tabml-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -25,10 +27,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tabml-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
