@@ -33,6 +33,17 @@ def utc_date(df: DataFrame, column: str):
     return F.to_date(F.col(column))
 
 
+def utc_instant(df: DataFrame, column: str):
+    """A timestamp column as an instant (``timestamp``), reading stored wall-clock values as UTC.
+
+    Event-time operators (watermarks, windows) need instants; a stored
+    ``timestamp_ntz`` is placed in UTC whatever the session time zone.
+    """
+    if df.schema[column].dataType.simpleString() == "timestamp_ntz":
+        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(column)).cast("timestamp")
+    return F.col(column)
+
+
 # --- projections and filters -------------------------------------------------
 
 
