@@ -101,11 +101,19 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float], rel
 def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """One row per column with a HyperLogLog++ estimate of its distinct non-null values.
 
-    The sketch merges map-side, so the pass costs one partial aggregate per task.
+    Each row is unpivoted into one (column, 64-bit value hash) pair per column
+    and a single sketch is kept per column name, so the aggregate stays one
+    function wide however many columns are profiled (a row-wide set of sketches
+    at 1% error would be thousands of buffer slots). Sketches merge map-side:
+    the shuffle carries one partial sketch per task and column.
     """
-    row = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(columns)])
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("approx_distinct"))
-        for i, c in enumerate(columns)
-    ]
-    return row.select(F.inline(F.array(*entries)))
+    pairs = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+            for c in columns
+        ]
+    )
+    unpivoted = df.select(F.inline(pairs))
+    sketches = unpivoted.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct"))
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    return sketches.orderBy(order).select("column_name", "approx_distinct")
