@@ -62,6 +62,15 @@ def group_count(df: DataFrame, keys: Sequence[str], count_col: str = "count") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def group_aggregate(df: DataFrame, keys: Sequence[str], spec: dict[str, str]) -> DataFrame:
+    """Per-group aggregates named by a ``{column: function}`` dict, output named ``function(column)``.
+
+    Functions are Spark's aggregate names (sum, avg, min, max, count); partial
+    aggregates combine map-side, so the shuffle carries one row per group and task.
+    """
+    return df.groupBy(*keys).agg(*[F.expr(f"{fn}(`{c}`)").alias(f"{fn}({c})") for c, fn in spec.items()])
+
+
 def top_k_groups(df: DataFrame, key: str, k: int, count_col: str = "count") -> DataFrame:
     """The ``k`` largest groups of ``key`` by row count, numbered 1..k.
 

@@ -137,6 +137,11 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.group_count(listings(spark, data_dir), ["color"])
 
 
+def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total asking price per color, as ``sum(price)``."""
+    return relational.group_aggregate(listings(spark, data_dir), ["color"], {"price": "sum"})
+
+
 def top_k_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most common colors over all rows."""
     return relational.top_k_groups(listings(spark, data_dir), "color", 5)

@@ -86,6 +86,7 @@ MEASURE_EXTREMES = " UNION ALL ".join(
 DISTINCT_CUTS = "SELECT DISTINCT cut FROM diamonds"
 DISTINCT_LISTING_ROWS = "SELECT DISTINCT * FROM diamonds"
 ROWS_PER_COLOR = "SELECT color, COUNT(*)::BIGINT AS count FROM diamonds GROUP BY color"
+PRICE_SUM_PER_COLOR = 'SELECT color, SUM(price)::BIGINT AS "sum(price)" FROM diamonds GROUP BY color'
 FIVE_COMMONEST_COLORS = """
 SELECT ROW_NUMBER() OVER (ORDER BY count DESC, color ASC NULLS LAST)::INT AS rank, color, count
 FROM (SELECT color, COUNT(*)::BIGINT AS count FROM diamonds GROUP BY color)
