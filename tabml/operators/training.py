@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 SEED = 42
 
 
+# Memory for split statistics per training pass: more nodes are split per pass
+# over the data, so deep trees need fewer passes.
+SPLIT_MEMORY_MB = 1024
+
+
 def forest(num_trees: int = 20, max_depth: int = 10, seed: int = SEED) -> RandomForestClassifier:
     """Random forest: gini, 32 bins, sqrt(features) per split, bootstrap, 1 row per node."""
     return RandomForestClassifier(
@@ -36,6 +41,7 @@ def forest(num_trees: int = 20, max_depth: int = 10, seed: int = SEED) -> Random
         minInstancesPerNode=1,
         minInfoGain=0.0,
         seed=seed,
+        maxMemoryInMB=SPLIT_MEMORY_MB,
     )
 
 
@@ -50,6 +56,7 @@ def boosted_trees(rounds: int = 20, max_depth: int = 5, step: float = 0.1, seed:
         stepSize=step,
         maxBins=32,
         seed=seed,
+        maxMemoryInMB=SPLIT_MEMORY_MB,
     )
 
 
