@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.operators.cumulative import descending_running_sums
+from tabml.sources.tables import checkpoint_root
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -68,6 +69,11 @@ def score_points(
     per_score = usable.groupBy(*groups, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
+    # The per-score counts feed the range bounds, the range totals, the running
+    # sums and the class totals; checkpointing them scans and de-duplicates the
+    # event log once instead of once per consumer.
+    checkpoint_root(df.sparkSession)
+    per_score = per_score.checkpoint()
     running = descending_running_sums(per_score, groups, "score", ["pos", "neg"])
     totals = per_score.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     if not groups:
