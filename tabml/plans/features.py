@@ -52,8 +52,9 @@ def minmax_scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maxabs_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measurement divided by its largest absolute value; null stays null."""
     df = listings(spark, data_dir).select("listing_id", "listed_at", *NUMERIC)
-    return features.maxabs_scale_columns(df, NUMERIC)
+    return features.maxabs_scale_columns(df, NUMERIC).select("listing_id", "listed_at", *[f"{c}_maxabs" for c in NUMERIC])
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:

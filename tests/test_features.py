@@ -110,3 +110,16 @@ def test_chi_square_select_keeps_three_smallest_p_values(spark, sf_small):
 @pytest.mark.parametrize("job", [vectors.dense_vectors, vectors.vector_index])
 def test_vector_jobs_keep_every_row(spark, sf_small, job):
     assert job(spark, sf_small).count() == read_table(spark, sf_small, "feature_vectors").count()
+
+
+def test_chi_square_small_example(spark):
+    """Six hand-made labelled vectors with known statistics, degrees of freedom and p-values."""
+    from pyspark.ml.linalg import Vectors
+
+    from tabml.operators import stats
+
+    rows = [(0.0, [0.5, 10.0]), (0.0, [1.5, 20.0]), (1.0, [1.5, 30.0]), (0.0, [3.5, 30.0]), (0.0, [3.5, 40.0]), (1.0, [3.5, 40.0])]
+    df = spark.createDataFrame([(label, Vectors.dense(v)) for label, v in rows], ["label", "features"])
+    got = {r.slot: (r.statistic, r.dof, r.p_value) for r in stats.chi_square_by_slot(df).collect()}
+    assert close(got[0][0], 0.75) and got[0][1] == 2 and abs(got[0][2] - 0.687289) < 1e-6
+    assert close(got[1][0], 1.5) and got[1][1] == 3 and abs(got[1][2] - 0.682270) < 1e-6
