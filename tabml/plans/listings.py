@@ -266,12 +266,13 @@ def price_per_carat_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids on two or more rows: rows, distinct rows and distinct versions.
 
-    The rows are hash-partitioned on listing_id once; collapsing exact copies
-    (grouping on every column) and counting per listing both reuse that
-    partitioning, so the plan has a single shuffle.
+    Exact copies are collapsed first, grouping on every column with map-side
+    combining, so even a listing resent millions of times leaves one row per
+    distinct version per task; the per-listing counts then aggregate partially
+    before their own shuffle. No step sends all rows of one listing to one task.
     """
     df = listings(spark, data_dir)
-    per_row = df.repartition("listing_id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_listing = per_row.groupBy("listing_id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -296,15 +297,26 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     A newer (listed_at, received_at) replaces the stored rows; older or repeated
     rows leave the table unchanged; distinct rows tied on both are all kept.
     Since the rule is a per-key maximum, merging batches one after another in
-    any order gives the same table. Rows are hash-partitioned on listing_id
-    once; de-duplication and the per-listing maximum both reuse it.
+    any order gives the same table.
+
+    The newest version per listing is a grouped maximum (combined map-side,
+    one row per listing), and rows are kept by a semi-join on listing and
+    version; neither step gathers all rows of a heavily repeated listing into
+    one task, and copies collapse map-side in the de-duplication.
     """
     rows = incoming if current is None else current.unionByName(incoming)
-    rows = rows.repartition("listing_id").dropDuplicates()
-    version = F.struct("listed_at", "received_at")
-    newest = F.max(version).over(Window.partitionBy("listing_id"))
-    kept = rows.withColumn("_newest", newest).filter(version == F.col("_newest"))
-    return kept.select(*incoming.columns)
+    rows = rows.dropDuplicates()
+    newest = rows.groupBy("listing_id").agg(F.max(F.struct("listed_at", "received_at")).alias("_v")).select(
+        F.col("listing_id").alias("_id"),
+        F.col("_v.listed_at").alias("_listed"),
+        F.col("_v.received_at").alias("_received"),
+    )
+    on = (
+        F.col("listing_id").eqNullSafe(F.col("_id"))
+        & F.col("listed_at").eqNullSafe(F.col("_listed"))
+        & F.col("received_at").eqNullSafe(F.col("_received"))
+    )
+    return rows.join(newest, on, "left_semi").select(*incoming.columns)
 
 
 def invalid_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
