@@ -98,10 +98,11 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 4
     hashes = stored(texts.mapInPandas(list_hashes, f"{key}, hash binary"))
     place = F.struct("doc_id", "number", "text_key")
     repeated = hashes.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("hash")
-    suspects = stored(hashes.join(repeated, "hash").groupBy(*keys).agg(F.collect_set("number").alias("numbers")))
+    suspects = stored(hashes.join(stored(repeated), "hash").groupBy(*keys).agg(F.collect_set("number").alias("numbers")))
     # Equal bytes, not equal hashes, decide what repeats.
     candidates = stored(texts.join(suspects, keys).mapInPandas(list_bytes, f"{key}, chunk binary"))
-    first = candidates.groupBy("chunk").agg(F.min(place).alias("first"))
+    # Stored before it is joined, so that Spark can split the rows of a very common chunk.
+    first = stored(candidates.groupBy("chunk").agg(F.min(place).alias("first")))
     removals = (
         candidates.join(first, "chunk").where(F.col("first") < place).groupBy(*keys).agg(F.collect_set("number").alias("_numbers"))
     )

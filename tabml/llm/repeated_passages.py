@@ -162,17 +162,18 @@ def remove_repeats(docs: DataFrame, window: int = 50, prefix: int = 16) -> DataF
 
     # Copies of a text with a smaller doc_id repeat from end to end.
     first = texts.where(F.col("n_words") >= window).groupBy("whole_sha256").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    texts = texts.join(first.where("copies > 1").drop("copies"), "whole_sha256", "left").withColumn("copy", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)))
+    texts = texts.join(stored(first.where("copies > 1").drop("copies")), "whole_sha256", "left").withColumn("copy", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)))
     prefixes = texts.where(~F.col("copy")).select("doc_id", "text_key", F.explode("prefixes").alias("prefix"))
     prefixes = stored(prefixes)
     shared = prefixes.groupBy("prefix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("prefix")
-    by_text = prefixes.join(shared, "prefix").groupBy("doc_id", "text_key").agg(F.collect_set("prefix").alias("shared"))
+    by_text = prefixes.join(stored(shared), "prefix").groupBy("doc_id", "text_key").agg(F.collect_set("prefix").alias("shared"))
     suspects = stored(rows.join(stored(by_text), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]))
 
     windows = stored(suspects.mapInArrow(list_windows, f"{key}, start int, high long, low int"))
-    nodes = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Stored, so that the join deals it out anew and Spark can split a passage that very many documents share.
+    nodes = stored(windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"))
     repeats = (
-        windows.join(nodes.drop("last"), ["high", "low"]).where("first < doc_id")
+        windows.join(nodes, ["high", "low"]).where("first < doc_id")
         .groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("repeats"))
     )
     cuts = suspects.drop("shared").join(repeats, ["doc_id", "text_key"]).mapInArrow(cut, f"{key}, n_removed long, kept_sha256 string, {runs}")

@@ -32,6 +32,8 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     )
     rows = write_and_reread(rows, work_path(docs.sparkSession, "sharding", fresh=True))
     repeated = rows.where("key is not null").groupBy("key").count().where("count > 1").select("key", F.col("key").alias("link"))
+    # Stored before it is joined, so that Spark can split the rows of a very common text.
+    repeated = write_and_reread(repeated, work_path(docs.sparkSession, "sharding", fresh=True))
     return rows.join(repeated, "key", "left").drop("key")
 
 

@@ -83,7 +83,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
                       for i, m in enumerate(block_masks(max_distance, blocks))])
     keyed = nodes.select("bits", F.explode(masks).alias("k")).select("bits", "k.part", "k.key")
     buckets = keyed.groupBy("part", "key").agg(F.min("bits").alias("least"), F.max("bits").alias("most"))
-    shared = stored(keyed.join(buckets.where("least < most").drop("most"), ["part", "key"]))
+    shared = stored(keyed.join(stored(buckets.where("least < most").drop("most")), ["part", "key"]))
 
     def close(a: str, b: str) -> Column:
         return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_distance
@@ -113,4 +113,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     )
     least = prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")).join(groups, "bits")
     smallest = least.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return prints.join(groups.join(smallest, "group").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    # Stored before it is joined, so that Spark can split the rows of a very common fingerprint.
+    found = stored(groups.join(smallest, "group").select("bits", "component_id"))
+    return prints.join(found, "bits").select("doc_id", "bits", "component_id")
