@@ -2,10 +2,11 @@
 
 Documents are cut into pieces no longer than a sequence. Pieces are spread over
 partitions, each packed by best-fit decreasing, and a lower bound from
-dual-feasible functions certifies each partition's sequence count. Partitions with
-a gap give up every sequence that has free space, certified ones only their
-emptiest; these pieces are exchanged over fewer partitions and packed again, until
-one partition holds what is left or a round saves nothing.
+dual-feasible functions certifies each partition's sequence count. A partition whose
+count is above its bound, or whose bound leaves more than one sequence's worth of space free, has a gap. It
+gives up every sequence that has free space, the others only their emptiest. These
+pieces are exchanged over fewer partitions and packed again, until the count meets the bound
+of all pieces together, one partition holds what is left, or a round saves nothing.
 
 Only piece lengths and keys move between tasks, never texts or ids. A null or
 empty text is a document of its end id alone. Repeated rows are packed as separate
@@ -58,8 +59,8 @@ def token_pieces(docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokeniz
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
-def sequence_lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """Fewest sequences that could hold ``lengths``, by two families of dual-feasible functions.
+def sequence_lower_bound(lengths: np.ndarray, capacity: int, times: np.ndarray | None = None) -> int:
+    """Fewest sequences that could hold ``lengths`` (each ``times`` times), by two families of dual-feasible functions.
 
     A dual-feasible function maps lengths to weights such that any set that fits one
     sequence weighs at most 1; the total weight is then a lower bound. The first family
@@ -68,7 +69,7 @@ def sequence_lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """
     if not len(lengths):
         return 0
-    counts = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
+    counts = np.bincount(lengths, times, minlength=capacity + 1).astype(np.int64)
     size = np.arange(capacity + 1)
     below = np.concatenate(([0], np.cumsum(counts)))
     below_sum = np.concatenate(([0], np.cumsum(counts * size)))
@@ -121,7 +122,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, partition_pieces: int = 50_000
             frame = frame.sort_values(["length", "doc_id", "piece", "start"], ascending=[False, True, True, True])
             lengths = frame["length"].to_numpy()
             sequence, offset, free = best_fit_decreasing(lengths, capacity)
-            if len(free) > sequence_lower_bound(lengths, capacity):
+            if len(free) > sequence_lower_bound(lengths, capacity) or free.sum() >= capacity:
                 given_up = free > 0
             else:
                 given_up = np.arange(len(free)) == free.argmax()
@@ -135,7 +136,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, partition_pieces: int = 50_000
         return left.withColumn("part", part).groupBy("part").applyInPandas(pack_part, PLACED + ", given_up boolean")
 
     kept, before, left, result = None, None, pieces, None
-    count = pieces.count()
+    # At most one row per possible length.
+    sizes = pieces.groupBy("length").count().toPandas()
+    bound = sequence_lower_bound(sizes["length"].to_numpy(), capacity, sizes["count"].to_numpy())
+    count, sealed_sequences = int(sizes["count"].sum()), 0
     for number in range(rounds):
         parts = max(1, -(-count // partition_pieces))
         path = work_path(spark, "packing", fresh=True)
@@ -144,15 +148,16 @@ def pack(pieces: DataFrame, capacity: int = 4096, partition_pieces: int = 50_000
         total, open_pieces, open_sequences = placed.agg(
             sequences, F.count_if("given_up"), F.count_distinct(F.when(F.col("given_up"), F.col("sequence_id")))
         ).first()
-        if before is not None and total >= before[1]:
+        if before is not None and total >= before:
             return result
         result = placed.drop("given_up") if kept is None else kept.unionByName(placed.drop("given_up"))
-        if parts == 1 or not open_pieces:
+        if parts == 1 or not open_pieces or sealed_sequences + total == bound:
             return result
         sealed = placed.where(~F.col("given_up")).drop("given_up")
         kept = sealed if kept is None else kept.unionByName(sealed)
         left = placed.where("given_up").select(*pieces.columns)
-        count, before = open_pieces, (open_pieces, open_sequences)
+        count, before = open_pieces, open_sequences
+        sealed_sequences += total - open_sequences
     return result
 
 

@@ -51,14 +51,15 @@ def propagate(rows: DataFrame, shards: int, quota: int, count: int, block_rows:
     room = F.array(*[F.lit(r) for r in _room(rows, shards, quota)])
     votes = rows.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("members"))
     # Only the shards of one group meet here, eight at most for eight shards.
-    best = F.max(F.when(room[F.col("shard")] > 0, F.struct("members", (-F.col("shard")).alias("shard"))))
+    best = F.max(F.when(room[F.col("shard")] >= F.col("fewest"), F.struct("members", (-F.col("shard")).alias("shard"))))
+    group = Window.partitionBy("link")
     wishes = (
-        votes.withColumn("best", best.over(Window.partitionBy("link")))
+        votes.withColumn("fewest", F.min("members").over(group)).withColumn("best", best.over(group))
         .withColumn("target", -F.col("best.shard"))
         .where("target <> shard and struct(members, -shard) < best")
         .select("link", "shard", "target", "members")
     )
-    wishes = running_total(wishes, "target", _blocks("link", count, block_rows), ["link", "shard"], F.col("members"), "arrived")
+    wishes = running_total(wishes, "target", _blocks("link", count, block_rows), ["members", "link", "shard"], F.col("members"), "arrived")
     granted = wishes.where(F.col("arrived") <= room[F.col("target")]).select("link", "shard", "target")
     return rows.join(granted, ["link", "shard"], "left").withColumn("shard", F.coalesce("target", "shard")).select(*rows.columns)
 
