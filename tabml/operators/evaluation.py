@@ -90,8 +90,8 @@ def curve_areas(points: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     point minus its own counts, so the areas are plain sums.
     """
     P, N = F.col("P").cast("double"), F.col("N").cast("double")
-    pos, neg = F.col("pos"), F.col("neg")
-    cp, cn = F.col("cum_pos"), F.col("cum_neg")
+    # Doubles, since products of counts exceed 64-bit integers on logs of a few billion rows.
+    pos, neg, cp, cn = (F.col(c).cast("double") for c in ("pos", "neg", "cum_pos", "cum_neg"))
     roc_piece = neg * (2 * cp - pos)
     prev_tp, prev_fp = cp - pos, cn - neg
     precision = cp / (cp + cn)

@@ -15,7 +15,10 @@ from pyspark.sql.types import NumericType, StringType
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
-    """position, column_name, data_type, null_count and rows for every column."""
+    """position, column_name, data_type, null_count and rows for every column.
+
+    Timestamps are named ``timestamp`` whether or not they carry a time zone.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}") for i, f in enumerate(fields)]
@@ -24,7 +27,7 @@ def schema_profile(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(i + 1).alias("position"),
             F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.dataType.simpleString().replace("timestamp_ntz", "timestamp")).alias("data_type"),
             F.col(f"_n{i}").alias("null_count"),
             F.col("_rows").alias("rows"),
         )
@@ -98,8 +101,10 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float], rel
     return row.filter(F.col("q").isNotNull()).select(F.inline(F.array(*entries)))
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """One row per column with a HyperLogLog++ estimate of its distinct non-null values.
+def approx_distinct(df: DataFrame, columns: Sequence[str], log_buckets: int = 14) -> DataFrame:
+    """One row per column with a HyperLogLog estimate of its distinct non-null values.
+
+    Small counts are exact; with 2**14 buckets larger ones are within about one percent.
 
     Each row is unpivoted into one (column, 64-bit value hash) pair per column
     and a single sketch is kept per column name, so the aggregate stays one
@@ -114,6 +119,6 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) ->
         ]
     )
     unpivoted = df.select(F.inline(pairs))
-    sketches = unpivoted.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct"))
+    sketches = unpivoted.groupBy("column_name").agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("h", log_buckets)), F.lit(0)).cast("bigint").alias("approx_distinct"))
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return sketches.orderBy(order).select("column_name", "approx_distinct")

@@ -23,16 +23,15 @@ SEED = 42
 
 # Memory for split statistics per training pass: more nodes are split per pass
 # over the data, so deep trees need fewer passes.
-SPLIT_MEMORY_MB = 1024
+SPLIT_MEMORY_MB = 512
 # Each row's current node per tree is kept in a cached table instead of being
 # found again by walking the trees shipped to the executors on every pass; the
-# table is checkpointed every few passes so its lineage stays short. Deep trees
-# (depth 20) train about three times faster, and the trees grown are the same.
+# table is checkpointed every few passes so its lineage stays short.
 CACHE_NODE_IDS = True
 CHECKPOINT_PASSES = 10
 
 
-def forest(num_trees: int = 20, max_depth: int = 10, seed: int = SEED) -> RandomForestClassifier:
+def forest(num_trees: int = 20, max_depth: int = 10, seed: int = SEED, split_memory_mb: int = SPLIT_MEMORY_MB) -> RandomForestClassifier:
     """Random forest: gini, 32 bins, sqrt(features) per split, bootstrap, 1 row per node."""
     return RandomForestClassifier(
         featuresCol="features",
@@ -47,7 +46,7 @@ def forest(num_trees: int = 20, max_depth: int = 10, seed: int = SEED) -> Random
         minInstancesPerNode=1,
         minInfoGain=0.0,
         seed=seed,
-        maxMemoryInMB=SPLIT_MEMORY_MB,
+        maxMemoryInMB=split_memory_mb,
         cacheNodeIds=CACHE_NODE_IDS,
         checkpointInterval=CHECKPOINT_PASSES,
     )

@@ -116,9 +116,10 @@ def feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted ranges and dictionaries are saved under the work folder for reuse
     on new rows, and the feature table is written there and read back.
     """
-    rows = model_rows(spark, data_dir)
-    feats, label = fit_preprocessing(rows)
     run = work_path(spark, "feature_preparation", fresh=True)
+    # Stored once: every fit and the final table read the rows again.
+    rows = write_and_reread(model_rows(spark, data_dir), f"{run}/rows")
+    feats, label = fit_preprocessing(rows)
     feats.write().overwrite().save(f"{run}/feature_pipeline")
     label.write().overwrite().save(f"{run}/label_indexer")
     table = prepare(rows, feats, label).select(

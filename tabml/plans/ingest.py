@@ -8,13 +8,11 @@ folder per data source that a rerun replaces rather than appends to.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabml.sources import feed
-from tabml.sources.tables import read_table, work_path, write_and_reread
+from tabml.sources.tables import folder_key, read_table, work_path
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +21,17 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_folder(spark: SparkSession, data_dir: str) -> str:
     """The fixed output folder of the ingest of ``data_dir``: reruns replace it."""
-    digest = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "ingest", f"listing_feed-{digest}")
+    return work_path(spark, "ingest", f"listing_feed-{folder_key(data_dir)}")
 
 
 def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Validate ``lines``; overwrite ``out_dir``/listings and ``out_dir``/quarantine.
+    """Validate ``lines`` into ``out_dir``, replacing what is there, and return the good ones.
 
-    The checked lines are written once and both tables are split from the
-    stored copy, so each line is parsed once and lands in exactly one table.
+    Lines are parsed and written once, into one partition for good lines and one for bad.
     """
-    checked = write_and_reread(feed.validate_lines(lines), f"{out_dir}/_checked")
-    feed.quarantined_lines(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return write_and_reread(feed.good_lines(checked), f"{out_dir}/listings")
+    checked = feed.validate_lines(lines).withColumn("good", F.col("reason").isNull())
+    checked.write.mode("overwrite").partitionBy("good").parquet(out_dir)
+    return feed.good_lines(lines.sparkSession.read.parquet(out_dir).where("good = 'true'"))
 
 
 def csv_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +41,4 @@ def csv_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the last ingest of ``data_dir``."""
-    return spark.read.parquet(f"{ingest_folder(spark, data_dir)}/quarantine")
+    return feed.quarantined_lines(spark.read.parquet(ingest_folder(spark, data_dir)).where("good = 'false'"))

@@ -8,12 +8,13 @@ projections, filters, groupings and profiles an analyst runs before training.
 
 from __future__ import annotations
 
+import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.expressions import cut_label, price_group
 from tabml.operators import profile, relational, sampling
-from tabml.sources.tables import read_table, work_path, write_and_reread
+from tabml.sources.tables import folder_key, path_exists, read_table, work_path, write_and_reread
 
 MEASURES = ["carat", "depth", "table", "price", "x", "y", "z"]
 
@@ -168,7 +169,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["listing_id", "dealer_id", "cut", "color", "clarity"]
-    return profile.approx_distinct(listings(spark, data_dir), cols, 0.01)
+    return profile.approx_distinct(listings(spark, data_dir), cols)
 
 
 # --- derived labels ----------------------------------------------------------
@@ -284,11 +285,29 @@ def duplicate_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_listing_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-listings table: the newest distinct version(s) of every listing.
 
-    The whole table is merged as one batch into an empty current table, which
-    is written to the work folder and read back.
+    The listings are merged into the data folder's current table, which stays in the
+    work folder from run to run.
     """
-    merged = merge_latest(None, listings(spark, data_dir))
-    return write_and_reread(merged, work_path(spark, "latest_listing_version", fresh=True))
+    return merge_into_current(work_path(spark, "current_listings", folder_key(data_dir)), listings(spark, data_dir))
+
+
+def merge_into_current(folder: str, incoming: DataFrame) -> DataFrame:
+    """Merge ``incoming`` into the current table kept in ``folder`` and return the new state.
+
+    Each merge writes a new version beside the old ones and then adds it to the list of
+    versions, so readers always find a whole table and a failed merge changes nothing.
+    One merge may run at a time.
+    """
+    spark = incoming.sparkSession
+    current, number = None, 0
+    if path_exists(spark, f"{folder}/versions"):
+        last = spark.read.parquet(f"{folder}/versions").agg(F.max(F.struct("number", "path")).alias("last")).first()["last"]
+        current, number = spark.read.schema(incoming.schema).parquet(last["path"]), last["number"] + 1
+    path = f"{folder}/{number}-{uuid.uuid4().hex[:12]}"
+    merged = write_and_reread(merge_latest(current, incoming), path)
+    version = spark.range(1).select(F.lit(number).alias("number"), F.lit(path).alias("path"))
+    version.write.mode("append").parquet(f"{folder}/versions")
+    return merged
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -321,7 +340,7 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 def invalid_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows whose carat, x, y or z is missing or not positive, naming each failure."""
-    df = relational.distinct_rows(listings(spark, data_dir).select("listing_id", "listed_at", "carat", "x", "y", "z"))
+    df = relational.distinct_rows(listings(spark, data_dir)).select("listing_id", "listed_at", "carat", "x", "y", "z")
     checks = [F.when(F.col(c).isNull() | (F.col(c) <= 0), F.lit(c)) for c in ["carat", "x", "y", "z"]]
     failed = F.filter(F.array(*checks), lambda v: v.isNotNull())
     return df.withColumn("failed", failed).filter(F.size("failed") > 0)

@@ -41,8 +41,8 @@ WITH n AS (SELECT COUNT(*)::BIGINT AS rows,
 SELECT position::INT AS position, column_name, data_type, null_count::BIGINT AS null_count, rows FROM (
   SELECT 1 AS position, 'listing_id' AS column_name, 'bigint' AS data_type, c1 AS null_count, rows FROM n UNION ALL
   SELECT 2, 'dealer_id', 'bigint', c2, rows FROM n UNION ALL
-  SELECT 3, 'listed_at', 'timestamp_ntz', c3, rows FROM n UNION ALL
-  SELECT 4, 'received_at', 'timestamp_ntz', c4, rows FROM n UNION ALL
+  SELECT 3, 'listed_at', 'timestamp', c3, rows FROM n UNION ALL
+  SELECT 4, 'received_at', 'timestamp', c4, rows FROM n UNION ALL
   SELECT 5, 'carat', 'double', c5, rows FROM n UNION ALL
   SELECT 6, 'cut', 'string', c6, rows FROM n UNION ALL
   SELECT 7, 'color', 'string', c7, rows FROM n UNION ALL
@@ -147,7 +147,7 @@ SELECT * FROM (
                  CASE WHEN x IS NULL OR x <= 0 THEN 'x' END,
                  CASE WHEN y IS NULL OR y <= 0 THEN 'y' END,
                  CASE WHEN z IS NULL OR z <= 0 THEN 'z' END], lambda v: v IS NOT NULL) AS failed
-  FROM (SELECT DISTINCT listing_id, listed_at, carat, x, y, z FROM diamonds)) WHERE len(failed) > 0
+  FROM (SELECT DISTINCT * FROM diamonds)) WHERE len(failed) > 0
 """
 DEALER_DAILY_RUNNING_ROWS = """
 SELECT dealer_id, day, rows,

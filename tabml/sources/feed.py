@@ -88,8 +88,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     df = lines.withColumn("_text", text).filter(
         (F.col("_text") != "") & (F.col("_text") != FEED_HEADER) & (F.col("line_no") != 1)
     )
-    df = df.withColumn("_fields", F.split(F.col("_text"), _FIELD_SEPARATOR))
-    raw = {c: _unquote(F.get(F.col("_fields"), i)) for i, c in enumerate(FEED_COLUMNS)}
+    # Quotes are removed in a projection of their own, once per field.
+    df = df.withColumn("_fields", F.transform(F.split(F.col("_text"), _FIELD_SEPARATOR), _unquote))
+    raw = {c: F.get(F.col("_fields"), i) for i, c in enumerate(FEED_COLUMNS)}
 
     checks: list[tuple[Column, str]] = [(F.size("_fields") != len(FEED_COLUMNS), "field count")]
     typed = {}
@@ -100,7 +101,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         if c in ("listing_id", "listed_at"):
             checks.append((missing, f"{c} missing"))
         if kind == "timestamp":
-            value = F.try_to_timestamp(F.when(field.rlike(_TIMESTAMP), field), F.lit(TIME_FORMAT))
+            # Feed times are UTC whatever the session time zone.
+            value = F.try_to_timestamp(F.when(field.rlike(_TIMESTAMP), F.concat(field, F.lit("Z"))), F.lit(TIME_FORMAT + "X"))
             checks.append((~missing & value.isNull(), f"{c} not a timestamp"))
         elif kind in _NUMERIC_KIND:
             value = F.when(field.rlike(_NUMERIC_KIND[kind]), field).try_cast(kind)

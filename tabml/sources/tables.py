@@ -8,6 +8,7 @@ shared file system visible to every executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,6 +48,17 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def folder_key(data_dir: str) -> str:
+    """A short name for a data folder, the same in every session that gives the same path or URI."""
+    return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whatever storage its scheme names; other failures are raised."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_and_reread(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (replacing it) and return the stored table.
 

@@ -8,8 +8,8 @@ writes a table:
   to a file sink, whose commit log makes every row land exactly once across
   restarts;
 * running counts over a bounded key set (model version; day and color) are
-  kept as streaming aggregation state and the full current table is rewritten
-  each micro-batch, so a replayed batch rewrites the same values;
+  kept as streaming aggregation state and each micro-batch writes the full
+  current table as a new version, so readers never find it missing;
 * the feed ingest writes each micro-batch's good and bad lines under a folder
   named by the batch id, so a replayed batch replaces its own output.
 
@@ -36,14 +36,17 @@ from tabml.sources import feed
 HOUR_LATENESS = "1 day"
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Rows of the Parquet files arriving in ``folder``, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
-        .parquet(folder)
-    )
+def parquet_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of the Parquet files arriving in ``folder``.
+
+    A micro-batch takes all files that have arrived, or ``files_per_batch`` of them. Leave it unset for
+    jobs with a watermark if several tasks write each delivery: its files are in no order of time, and a
+    part of them would move the watermark past the rest.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
@@ -55,24 +58,33 @@ def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def _rewrite_table(path: str) -> Callable[[DataFrame, int], None]:
+def _write_version(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        # One file, since the counts are few; it appears as a whole or not at all.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
+def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest counts written by :func:`counts_writer`."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == newest).drop("batch")
+
+
 # --- running counts -----------------------------------------------------------
 
 
-def score_confusion_stream(scores: DataFrame) -> DataFrame:
+def score_confusion_stream(scores: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Running confusion counts per model_version, each score_id counted once.
 
-    Resent events share their score_id; the dedup state remembers every id
-    seen, so a copy in a later batch or after a restart is ignored.
+    Resent events share their score_id and scored_at. An id is remembered until the newest
+    scored_at is past it by ``lateness``, so state stays bounded; events must arrive within that time.
     """
     usable = scores.filter(F.col("label").isNotNull() & F.col("prediction").isNotNull())
-    once = usable.dropDuplicates(["score_id"])
+    timed = usable.withColumn("_scored", utc_instant(usable, "scored_at")).withWatermark("_scored", lateness)
+    once = timed.dropDuplicates(["score_id", "_scored"])
     aggs = evaluation.confusion_aggregates()
     cells = once.groupBy("model_version").agg(F.count(F.lit(1)).alias("n"), *aggs)
     return cells.select("model_version", "n", "tp", "fp", "fn", "tn")
@@ -90,11 +102,11 @@ def listing_count_stream(listings: DataFrame) -> DataFrame:
 
 
 def counts_writer(counts: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
-    """Complete-mode writer that rewrites ``table`` with the current counts each batch."""
+    """Complete-mode writer that adds the current counts to ``table`` as a new version each batch."""
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_rewrite_table(table))
+        .foreachBatch(_write_version(table))
     )
 
 
