@@ -18,8 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tabml.llm.batches import rows_of
 
 UNKNOWN = "und"
 _BUCKETS = 1 << 16
@@ -138,17 +142,20 @@ def identify(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.5
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        model = shared.value
-        found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "ambiguous": True}, index=range(len(texts)))
-        known = [i for i, text in enumerate(texts) if _has_letter(text)]
-        if known:
-            best, score = decode(_margins([texts.iloc[i] for i in known], model.weights), model)
-            found.loc[known, "lang_pred"] = np.array(model.languages, object)[best]
-            found.loc[known, "score"] = score
-            found.loc[known, "ambiguous"] = score < ambiguous_below
-        return found
-
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
-    return docs.select(*kept, predict("text").alias("_found")).select(*kept, "_found.*")
+    schema = T.StructType(docs.select(*kept).schema.fields).add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            margins, known = np.zeros((batch.num_rows, model.codewords.shape[1])), np.zeros(batch.num_rows, bool)
+            for i, (text,) in enumerate(rows_of([batch.column("text")])):
+                if _has_letter(text):
+                    margins[i], known[i] = _margins([text], model.weights)[0], True
+            best, score = decode(margins, model)
+            names = np.where(known, np.array(model.languages, object)[best], UNKNOWN)
+            score = np.where(known, score, 0.0)
+            columns = [*batch.columns, pa.array(names, pa.string()), pa.array(score), pa.array(score < ambiguous_below)]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return docs.select(*kept).mapInArrow(predict, schema)

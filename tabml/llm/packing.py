@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabml.llm.batches import rows_of
 from tabml.llm.token_ids import encoder, tokenizer_json
 from tabml.sources.tables import work_path, write_and_reread
 
@@ -44,7 +45,7 @@ def token_pieces(docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokeniz
         encode = encoder(definition)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc_id, text in rows_of(batch.columns):
                 ids = encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

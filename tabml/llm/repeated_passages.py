@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabml.llm.batches import rows_of
 from tabml.sources.tables import work_path, write_and_reread
 
 _SPACE = np.zeros(256, bool)
@@ -113,7 +114,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, prefix: int = 16) -> DataF
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text in batch.column(2).to_pylist():
+            for (text,) in rows_of([batch.column(2)]):
                 data = _bytes(text)
                 starts, _, _, chosen = _chosen_prefixes(data, window, prefix)
                 whole = hashlib.sha256(b" ".join(data.tobytes().split())).hexdigest()
@@ -126,7 +127,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, prefix: int = 16) -> DataF
         names = ["doc_id", "text_key", "start", "high", "low"]
         for batch in batches:
             sizes, parts = [], [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32))]
-            for text, shared in zip(*[c.to_pylist() for c in batch.columns[2:]], strict=True):
+            for text, shared in rows_of(batch.columns[2:]):
                 data = _bytes(text)
                 starts, ends, hashes, chosen = _chosen_prefixes(data, window, prefix)
                 at = np.flatnonzero(np.isin(chosen, np.array(shared, np.int64).view(np.uint64)))
@@ -140,7 +141,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, prefix: int = 16) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text, repeats in zip(*[c.to_pylist() for c in batch.columns[2:]], strict=True):
+            for text, repeats in rows_of(batch.columns[2:]):
                 words = _bytes(text).tobytes().split()
                 change = np.zeros(len(words) + 1, np.int32)
                 np.add.at(change, repeats, 1)

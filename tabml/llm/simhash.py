@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabml.llm.batches import rows_of
 from tabml.llm.components import components
 from tabml.sources.tables import work_path, write_and_reread
 
@@ -50,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([text_fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
+            found = np.array([text_fingerprint(t, shingle_words) for (t,) in rows_of([batch.column(1)])], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, bits long")

@@ -13,8 +13,8 @@ from collections.abc import Callable
 import numpy as np
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a worker keeps; at about 150 bytes each this bounds the cache to some 150 MB.
-CACHED_WORDS = 1_000_000
+#: Words whose ids a worker keeps; at about 250 bytes each this bounds the cache to some 100 MB.
+CACHED_WORDS = 400_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -27,16 +27,23 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class _WordIds(dict):
-    """Word -> its ids as little-endian unsigned 32-bit integers."""
+    """Word -> its ids as little-endian unsigned 32-bit integers.
+
+    Once half of the allowed words are in, they become the older half, and words found there are
+    taken over when they occur again; so frequent words stay and rare ones go.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word[:-1].isalpha() and word[-1] in ".,":
+        if word in self.older:
+            ids = self.older[word]
+        elif word.isascii() and word[:-1].isalpha() and word[-1] in ".,":
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha():
             lower = word.lower()
@@ -46,7 +53,8 @@ class _WordIds(dict):
                 ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids

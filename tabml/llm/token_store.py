@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tabml.llm.batches import rows_of
 from tabml.llm.token_ids import encoder, tokenizer_json
 
 LOCATION = "doc_id long, shard string, number int, offset long, length long"
@@ -104,7 +105,7 @@ def write_store(docs: DataFrame, folder: str, end_id: int = 1, tokenizer: str |
                 system.create_dir(f"{path}/ids", recursive=True)
                 out = system.open_output_stream(f"{path}/ids/{shard}.bin")
             lengths = []
-            for text in batch.column(1).to_pylist():
+            for (text,) in rows_of([batch.column(1)]):
                 ids = encode(text) + end
                 lengths.append(len(ids) // 4)
                 out.write(ids if wide else np.frombuffer(ids, "<u4").astype("<u2").tobytes())
