@@ -8,8 +8,9 @@ and a one-row final merge regardless of table size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -122,3 +123,21 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], log_buckets: int = 14
     sketches = unpivoted.groupBy("column_name").agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("h", log_buckets)), F.lit(0)).cast("bigint").alias("approx_distinct"))
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return sketches.orderBy(order).select("column_name", "approx_distinct")
+
+
+def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every unordered pair of numeric columns, all in one aggregate.
+
+    Rows need a value in every column. The correlation with a constant column is null.
+    """
+    pairs = list(combinations(columns, 2))
+    spreads = [F.stddev_pop(c).alias(f"spread_{c}") for c in columns]
+    row = df.agg(*spreads, *[F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in pairs])
+
+    def correlation(a: str, b: str) -> Column:
+        scale = F.col(f"spread_{a}") * F.col(f"spread_{b}")
+        value = F.when(scale > 0, F.col(f"{a}_with_{b}") / scale)
+        return F.when(value.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+
+    entries = [F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), correlation(a, b).alias("correlation")) for a, b in pairs]
+    return row.select(F.inline(F.array(*entries)))

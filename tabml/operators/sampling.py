@@ -47,3 +47,19 @@ def test_rows(df: DataFrame, key: str, train_fraction: float = 0.7) -> DataFrame
 def fold_of(key: str, folds: int = 2):
     """Fold number 0..folds-1 from a bucket salted apart from the split."""
     return F.pmod(hash_bucket(FOLD_SALT, key), F.lit(folds)).cast("int")
+
+
+def draw_by_position(df: DataFrame, sample_fraction: float, train_fraction: float, seed: int = 42) -> DataFrame:
+    """Append ``in_sample`` and ``split`` to a table without a key, each row drawn on its own.
+
+    ``df`` must come straight from Parquet files: a draw depends on the seed, the row's file and its
+    place in it. It is therefore the same in every run over the same files, however Spark splits them, and
+    copies of a row are drawn apart.
+    """
+
+    def drawn(purpose: str, fraction: float):
+        place = F.xxhash64(F.lit(seed), F.lit(purpose), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        return F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000)
+
+    split = F.when(drawn(SPLIT_SALT, train_fraction), "train").otherwise("test")
+    return df.select("*", drawn(SAMPLE_SALT, sample_fraction).alias("in_sample"), split.alias("split"))

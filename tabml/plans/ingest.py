@@ -42,3 +42,10 @@ def csv_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the last ingest of ``data_dir``."""
     return feed.quarantined_lines(spark.read.parquet(ingest_folder(spark, data_dir)).where("good = 'false'"))
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad feed lines per file and reason: ``field_count``, or the first column whose field breaks a rule."""
+    bad = feed.quarantined_lines(feed.validate_lines(feed_lines(spark, data_dir)))
+    reason = F.when(F.col("reason") == "field count", "field_count").otherwise(F.substring_index("reason", " ", 1))
+    return bad.groupBy("file_name", reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines"))

@@ -395,3 +395,41 @@ def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = grid.join(counts, on, "left")
     n = F.coalesce(F.col("c.n"), F.lit(0)).alias("n")
     return out.select(F.col("g.color").alias("color"), F.col("grid_label").alias("label"), n)
+
+
+# --- preparing and joining listings -------------------------------------------
+
+STONE_COLUMNS = ["carat", "cut", "color", "clarity", "depth", "table", "price", "x", "y", "z"]
+
+
+def listing_dedup_by_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct stone description and price, under the smallest listing id that has it."""
+    alike = listings(spark, data_dir).groupBy(*STONE_COLUMNS).agg(F.min("listing_id").alias("listing_id"))
+    return alike.select("listing_id", *STONE_COLUMNS)
+
+
+def measurement_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each pair of measures over distinct rows that have them all."""
+    rows = listings(spark, data_dir).dropna(subset=MEASURES).dropDuplicates()
+    return profile.correlations(rows, MEASURES)
+
+
+def listing_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current listing with its number of reviews, mean rating and latest successful score.
+
+    Reviews and scores are reduced to one row per listing before they are joined.
+    """
+    current = merge_latest(None, listings(spark, data_dir)).select(
+        "listing_id", "dealer_id", "listed_at", "cut", "color", "clarity", "carat", "price"
+    )
+    reviews = read_table(spark, data_dir, "reviews").groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"), F.max("posted_at").alias("last_reviewed")
+    )
+    latest = F.struct("scored_at", "score_id", "model_version", F.element_at("probability", 2).alias("score"))
+    scores = (
+        read_table(spark, data_dir, "model_scores").where(F.size("probability") == 2)
+        .groupBy("listing_id").agg(F.max(latest).alias("latest"))
+        .select("listing_id", "latest.model_version", "latest.scored_at", "latest.score")
+    )
+    joined = current.join(reviews, "listing_id", "left").join(scores, "listing_id", "left")
+    return joined.withColumn("reviews", F.coalesce("reviews", F.lit(0).cast("bigint")))

@@ -171,3 +171,29 @@ SELECT g.color, l.label, COALESCE(c.n, 0)::BIGINT AS n
 FROM (SELECT DISTINCT color FROM d) g CROSS JOIN (SELECT DISTINCT label FROM d) l
 LEFT JOIN c ON g.color IS NOT DISTINCT FROM c.color AND l.label = c.label
 """
+
+LOWEST_ID_PER_STONE = """
+SELECT MIN(listing_id) AS listing_id, carat, cut, color, clarity, depth, "table", price, x, y, z
+FROM diamonds GROUP BY ALL
+"""
+
+_MEASURES = ["carat", "depth", '"table"', "price", "x", "y", "z"]
+MEASURE_CORRELATIONS = " UNION ALL ".join(
+    f"""
+SELECT '{a.strip('"')}' AS feature_a, '{b.strip('"')}' AS feature_b,
+       CASE WHEN MIN({a}) < MAX({a}) AND MIN({b}) < MAX({b}) THEN CORR({a}, {b}) END AS correlation
+FROM (SELECT DISTINCT * FROM diamonds) WHERE {" AND ".join(f"{m} IS NOT NULL" for m in _MEASURES)}
+"""
+    for i, a in enumerate(_MEASURES)
+    for b in _MEASURES[i + 1 :]
+)
+
+LISTINGS_WITH_REVIEWS_AND_SCORE = f"""
+WITH r AS (SELECT listing_id, COUNT(*) AS reviews, AVG(rating) AS avg_rating, MAX(posted_at) AS last_reviewed
+           FROM reviews GROUP BY listing_id),
+s AS (SELECT DISTINCT listing_id, model_version, scored_at, probability[2] AS score FROM model_scores WHERE len(probability) = 2
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY listing_id ORDER BY scored_at DESC, score_id DESC) = 1)
+SELECT l.listing_id, dealer_id, listed_at, cut, color, clarity, carat, price, COALESCE(reviews, 0) AS reviews,
+       avg_rating, last_reviewed, model_version, scored_at, score
+FROM ({NEWEST_LISTING_VERSIONS}) l LEFT JOIN r USING (listing_id) LEFT JOIN s USING (listing_id)
+"""

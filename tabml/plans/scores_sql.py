@@ -150,3 +150,24 @@ RATING_BY_CUT = """
 SELECT cut, COUNT(*)::BIGINT AS reviews, COUNT(rating)::BIGINT AS rated, AVG(rating) AS avg_rating
 FROM reviews JOIN (SELECT DISTINCT listing_id, cut FROM diamonds) USING (listing_id) GROUP BY cut
 """
+
+BEST_F1_THRESHOLDS = f"""
+WITH s AS (SELECT model_version, {SCORE} AS score, label FROM {DISTINCT_SCORES}
+           WHERE label IN (0, 1) AND {SCORE} IS NOT NULL),
+g AS (SELECT model_version, score, COUNT(*) FILTER (WHERE label = 1) AS pos, COUNT(*) FILTER (WHERE label = 0) AS neg
+      FROM s GROUP BY ALL),
+r AS (SELECT model_version, score AS threshold, SUM(pos) OVER top AS tp, SUM(neg) OVER top AS fp,
+             SUM(pos) OVER (PARTITION BY model_version) AS P
+      FROM g WINDOW top AS (PARTITION BY model_version ORDER BY score DESC))
+SELECT model_version, threshold, tp / (tp + fp) AS precision, tp / P AS recall, 2 * tp / (tp + fp + P) AS f1
+FROM r WHERE P > 0
+QUALIFY ROW_NUMBER() OVER (PARTITION BY model_version ORDER BY 2 * tp / (tp + fp + P) DESC, threshold DESC) = 1
+"""
+
+SCORE_BANDS = f"""
+WITH s AS (SELECT model_version, {SCORE} AS score, label FROM {DISTINCT_SCORES}
+           WHERE label IN (0, 1) AND {SCORE} BETWEEN 0 AND 1)
+SELECT model_version, (SELECT MAX(b) FROM range(10) AS bands(b) WHERE b::DOUBLE / 10 <= score)::INT AS band,
+       COUNT(*) AS rows, AVG(score) AS mean_score, AVG(label) AS positive_rate
+FROM s GROUP BY 1, 2
+"""

@@ -3,6 +3,7 @@
 import datetime
 import re
 
+from tabml.plans import ingest
 from tabml.sources import feed
 
 HEADER = feed.FEED_HEADER
@@ -110,3 +111,10 @@ def test_lines_of_files_numbers_lines_from_one(spark):
     lines = feed.lines_of_files(files, "/data/in").collect()
     assert [(r.file_name, r.line_no) for r in lines][:4] == [("feed/2024-01-02/a.csv", i) for i in (1, 2, 3, 4)]
     assert lines[1].line == GOOD + "\r"
+
+
+def test_quarantine_report_counts_every_bad_line_once(spark, sf_small):
+    report = ingest.quarantine_report(spark, sf_small).collect()
+    ingest.csv_listing_ingest(spark, sf_small).count()
+    assert sum(r["lines"] for r in report) == ingest.quarantine(spark, sf_small).count() > 0
+    assert {r["reason"] for r in report} <= {"field_count", *feed.FEED_COLUMNS}
