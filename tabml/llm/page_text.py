@@ -122,9 +122,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return write_and_reread(frame, work_path(spark, "page_text", fresh=True))
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
-    parsed = pages.select("page_id", "url", host.alias("host"), _parsed("html").alias("page")).select(
-        "page_id", "url", "host", F.xxhash64("page.structure").alias("key"), "page.structure", "page.blocks"
-    )
+    parsed = pages.select("page_id", "url", host.alias("host"), _parsed("html").alias("page"))
+    # Stored, since parsing costs most and its result is needed for the wrappers and for the texts.
+    parsed = stored(parsed.select("page_id", "url", "host", F.xxhash64("page.structure").alias("key"), "page.structure", "page.blocks"))
     letters = F.transform("blocks", lambda b: F.struct(b["slot"].alias("slot"), F.length(b["text"]).alias("letters"), b["linked"].alias("linked")))
     totals = stored(
         parsed.select("host", "key", "structure", F.explode_outer(letters).alias("block"))
