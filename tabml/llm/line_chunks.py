@@ -1,22 +1,22 @@
-"""Remove runs of lines that repeat across documents, found as content-defined chunks.
+"""Remove runs of lines that repeat across documents.
 
-A text's lines are cut into chunks where a rolling hash over the last few line hashes
-meets a condition. Boundaries therefore depend on nearby lines only, and a run of lines that
-moves to another place in another document is cut the same way there. Chunks of several lines that occur more than
-once in the corpus are compared byte for byte, and all but the first occurrence (smallest ``doc_id``,
-then earliest in the text) are removed.
+A chunk is ``least_lines`` consecutive non-blank lines, and one starts at every line. Chunks therefore depend on nothing
+but their own lines, and every repeated run of at least ``least_lines`` lines consists of whole chunks, wherever
+it stands. Chunks that occur more than once in the corpus are compared byte for byte. The first
+occurrence (smallest ``doc_id``, then earliest in the text) stays, and the lines of all others are removed; as
+chunks overlap, these lines reach from one end of a repeated run to the other.
 
 Chunks are found and compared by hash first; only the bytes of chunks whose hash repeats are moved, and
-equal ones are aggregated before the shuffle, however often they occur. Blank lines neither end
-a chunk nor count as lines of it, so runs of blank lines never repeat by themselves.
+equal ones are aggregated before the shuffle, however often they occur. Blank lines do not count as lines, so
+runs of blank lines never repeat by themselves; those between the lines of a chunk belong to it.
 
-Null texts stay null and texts without repeats stay as they are, down to the byte. A document that repeats from end to
-end becomes an empty text; no row is dropped. Of rows that repeat a ``doc_id``, equal ones get equal results.
+Null texts stay null and texts without repeats stay as they are, down to the byte, as do rows without a ``doc_id``. A document
+that repeats from end to end becomes an empty text; no row is dropped. Of rows that repeat a ``doc_id``, equal ones get equal results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,37 +26,18 @@ from pyspark.sql import functions as F
 from tabml.sources.tables import work_path, write_and_reread
 
 
-def chunks(text: str, window: int, mean_lines: int, least_lines: int) -> list[tuple[int, int]]:
-    """Start and end, in characters, of the chunks of at least ``least_lines`` non-blank lines.
-
-    A line ends its chunk if the hash of the last ``window`` non-blank lines is divisible by ``mean_lines``.
-    """
-    from xxhash import xxh3_64_intdigest
-
-    lines = text.split("\n")
-    if len(lines) < least_lines:
-        return []
-    found, recent, at, start, count = [], [0] * window, 0, 0, 0
-    for line in lines:
+def line_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end, in characters, of the non-blank lines, without their line ends."""
+    found, at = [], 0
+    for line in text.split("\n"):
+        if line and not line.isspace():
+            found.append((at, at + len(line)))
         at += len(line) + 1
-        if not line or line.isspace():
-            continue
-        count += 1
-        recent = [*recent[1:], xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))]
-        rolling = 0
-        for value in recent:
-            rolling = (rolling * 0x9E3779B97F4A7C15 + value) % 2**64
-        if (rolling >> 32) % mean_lines == 0:
-            if count >= least_lines:
-                found.append((start, min(at, len(text))))
-            start, count = at, 0
-    if count >= least_lines:
-        found.append((start, len(text)))
     return found
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 4, least_lines: int = 2) -> DataFrame:
-    """``docs`` with repeated chunks cut out of ``text``, and ``removed_chunks``, how many were.
+def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
+    """``docs`` with repeated runs of ``least_lines`` or more lines cut out of ``text``, and ``removed_chunks``, how many runs were.
 
     Needs ``doc_id`` and ``text``; other columns are kept, and ``removed_chunks`` is replaced if present.
     """
@@ -65,17 +46,19 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 4
     def stored(frame: DataFrame) -> DataFrame:
         return write_and_reread(frame, work_path(spark, "line_chunks", fresh=True))
 
-    def spans(text: str) -> list[tuple[int, int]]:
-        return chunks(text, window, mean_lines, least_lines)
+    def chunks(text: str) -> Iterator[bytes]:
+        lines = line_spans(text)
+        for (start, _), (_, end) in zip(lines, lines[least_lines - 1 :]):
+            yield text[start:end].encode("utf-8", "surrogatepass")
 
     def list_hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh3_128_digest
 
         for frame in frames:
             rows = [
-                (doc_id, key, number, xxh3_128_digest(_chunk(text, span)))
+                (doc_id, key, number, xxh3_128_digest(chunk))
                 for doc_id, key, text in frame.itertuples(index=False)
-                for number, span in enumerate(spans(text))
+                for number, chunk in enumerate(chunks(text))
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "text_key", "number", "hash"])
 
@@ -83,13 +66,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 4
         for frame in frames:
             rows = []
             for doc_id, key, text, numbers in frame.itertuples(index=False):
-                found = spans(text)
-                rows += [(doc_id, key, int(n), _chunk(text, found[n])) for n in numbers]
+                wanted = set(numbers)
+                rows += [(doc_id, key, number, chunk) for number, chunk in enumerate(chunks(text)) if number in wanted]
             yield pd.DataFrame(rows, columns=["doc_id", "text_key", "number", "chunk"])
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, numbers: pd.Series) -> pd.Series:
-        return pd.Series([_without(text, numbers, spans) for text, numbers in zip(texts, numbers, strict=True)], dtype=object)
+    def cut(texts: pd.Series, lines: pd.Series) -> pd.Series:
+        return pd.Series([_without(text, gone) for text, gone in zip(texts, lines, strict=True)], dtype=object)
 
     keys = ["doc_id", "text_key"]
     key = "doc_id long, text_key long, number int"
@@ -103,27 +86,29 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 4
     candidates = stored(texts.join(suspects, keys).mapInPandas(list_bytes, f"{key}, chunk binary"))
     # Stored before it is joined, so that Spark can split the rows of a very common chunk.
     first = stored(candidates.groupBy("chunk").agg(F.min(place).alias("first")))
-    removals = (
-        candidates.join(first, "chunk").where(F.col("first") < place).groupBy(*keys).agg(F.collect_set("number").alias("_numbers"))
-    )
-    joined = keyed.join(stored(removals), keys, "left")
+    repeats = candidates.join(first, "chunk").where(F.col("first") < place)
+    # A chunk that overlaps its own first occurrence leaves the lines of that one in place.
+    same_text = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
+    start = F.when(same_text, F.greatest("number", F.col("first.number") + least_lines)).otherwise(F.col("number"))
+    lines = repeats.select(*keys, F.explode(F.sequence(start, F.col("number") + (least_lines - 1))).alias("line"))
+    removals = lines.groupBy(*keys).agg(F.array_sort(F.collect_set("line")).alias("_lines"))
+    starts_run = F.filter("_lines", lambda line, i: (i == 0) | (F.get("_lines", i - 1) < line - 1))
+    joined = keyed.join(stored(removals.withColumn("_runs", F.size(starts_run))), keys, "left")
     return joined.select(
-        *[F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(cut("text", "_numbers")).alias(c) if c == "text" else F.col(c) for c in keyed.columns if c != "text_key"],
-        F.coalesce(F.size("_numbers"), F.lit(0)).alias("removed_chunks"),
+        *[F.when(F.col("_lines").isNull(), F.col("text")).otherwise(cut("text", "_lines")).alias(c) if c == "text" else F.col(c) for c in keyed.columns if c != "text_key"],
+        F.coalesce("_runs", F.lit(0)).alias("removed_chunks"),
     )
 
 
-def _chunk(text: str, span: tuple[int, int]) -> bytes:
-    """Bytes of a chunk without the line end that closes it, which a chunk at the end of a text lacks."""
-    return text[slice(*span)].rstrip("\n").encode("utf-8", "surrogatepass")
-
-
-def _without(text: str | None, numbers: np.ndarray | None, spans: Callable[[str], list[tuple[int, int]]]) -> str | None:
-    if text is None or numbers is None:
+def _without(text: str | None, lines: np.ndarray | None) -> str | None:
+    """``text`` without the non-blank lines of these numbers, in order, and without the blank ones between them."""
+    if text is None or lines is None:
         return text
-    found, kept, at = spans(text), [], 0
-    for number in sorted(numbers):
-        start, end = found[number]
-        kept.append(text[at:start])
-        at = end
-    return "".join([*kept, text[at:]])
+    spans, kept, at, last = line_spans(text), [], 0, -2
+    for line in lines:
+        start, end = spans[line]
+        if line != last + 1:
+            kept.append(text[at:start])
+        at, last = end + 1, line
+    left = "".join([*kept, text[at:]])
+    return left if len(lines) < len(spans) else ""

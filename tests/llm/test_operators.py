@@ -221,6 +221,18 @@ def test_repeated_line_runs_go_wherever_they_stand(spark):
     assert got[1].count("shared line") < 15
 
 
+def test_short_repeated_line_runs_are_removed_whole(spark):
+    runs = {n: [f"run of {n}, line {i}" for i in range(n)] for n in range(2, 9)}
+    own = [[sentence((d, i), 6) for i in range(40)] for d in range(9)]
+    texts = ["\n".join([*own[0], *[line for run in runs.values() for line in [*run, sentence(run[0], 5)]]])]
+    texts += ["\n".join([*own[n][: 3 * n], *runs[n], *own[n][3 * n :]]) for n in runs]
+    texts += ["a\na\na\na\nb", "\n\n" + "\n".join(runs[3]) + "\n", "alone\n\nrun of 4, line 1\nalone too"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_chunks) for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    want = [(texts[0], 0), *[("\n".join(own[n]), 1) for n in runs], ("a\na\nb", 1), ("", 1), (texts[-1], 0)]
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def page(body, number):
     links = "".join(f'<li><a href="/{i}">menu {i}</a></li>' for i in range(number % 4 + 2))
     return f"<html><head><title>t</title><script>if (a<b) x='</p>'</script></head><body><nav><ul>{links}</ul></nav><div class='ad box'>buy {number}</div>{body}<footer>&copy; us</footer></body></html>"
