@@ -24,13 +24,18 @@ INLINE = frozenset(
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements that end an open element of their own kind.
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
+#: Elements left out with all they hold. One without an end tag holds nothing, so the text behind it stays.
+HIDDEN = frozenset("button noscript object select svg template".split())
+#: Left out too. These hold no other elements, and run to the end of the page if nothing ends them.
+RAW = frozenset("iframe script style textarea title".split())
 #: Deeper elements are read as text blocks of their ancestor.
 DEEPEST = 60
 
+_ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|svg|textarea|select|button|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
+    rf"|<({'|'.join(sorted(RAW))})(?=[\s/>])(?!{_ATTRIBUTES}(?<=/)>).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -38,6 +43,20 @@ _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 _NAME_PARTS = re.compile(r"[^a-z]+")
 
 
+def _hidden_parts(tokens: list[re.Match]) -> dict[int, int]:
+    """Start and end of each hidden element that has an end tag."""
+    parts, opened = {}, {name: [] for name in HIDDEN}
+    for token in tokens:
+        name = token[3] and token[3].lower()
+        if name in HIDDEN:
+            if not token[2]:
+                if not token[4].endswith("/"):
+                    opened[name].append(token.start())
+            elif opened[name]:
+                parts[opened[name].pop()] = token.end()
+    return parts
+
+
 def parse(html: str) -> tuple[list, list[tuple[str, int]]]:
     """Tree of a page, and its text blocks in order, each with the number of its characters inside links.
 
@@ -64,13 +83,22 @@ def parse(html: str) -> tuple[list, list[tuple[str, int]]]:
             pieces.append(text)
             linked += in_link * len(text)
 
-    for token in _TOKEN.finditer(html):
+    tokens = list(_TOKEN.finditer(html))
+    hidden = _hidden_parts(tokens)
+    for token in tokens:
+        if token.start() < at:
+            continue
         add(html[at : token.start()])
         at = token.end()
         tag = token[3]
         if not tag:
             continue
         tag, closing = tag.lower(), bool(token[2])
+        if tag in HIDDEN:
+            at = hidden.get(token.start(), at)
+            continue
+        if tag in RAW:
+            continue
         if tag in INLINE:
             if tag == "a":
                 in_link = not closing

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabml.llm import decontamination, language, line_chunks, neighbours, packing, page_text, repeated_passages, sharding, simhash, token_store
+from tabml.llm import decontamination, language, line_chunks, neighbours, packing, page_text, page_wrappers, repeated_passages, sharding, simhash, token_store
 from tabml.llm.components import components
 
 SCHEMA = "doc_id long, text string, part string, start string, shard string"
@@ -253,6 +253,27 @@ def test_main_text_of_marked_and_unmarked_articles(spark):
     assert got[200].text == got[201].text == "" and len(got) == 15
 
 
+@pytest.mark.parametrize(
+    ("between", "kept"),
+    [
+        ("<svg class='i'/>", ""),
+        ("<svg><svg><text>x</text></svg><text>x</text></svg>", ""),
+        ("<svg><title>x</title><path d='M0'/></svg >", ""),
+        ("<button>", ""),
+        ("<select name=a><option>", ""),
+        ("<button>open <p>middle</p><button>x</button>", "open middle"),
+        ("<svg-icon name='a'></svg-icon>", ""),
+        ("<button-group>more</button-group>", "more"),
+        ("<iframe src='a' />", ""),
+        ("<script>if (a<b) x='<svg>'</script><svg>x</svg>", ""),
+        ("<title-bar>bar</title-bar><textarea><p>x</textarea>", "bar"),
+    ],
+)
+def test_text_behind_page_parts_that_are_left_out_stays(between, kept):
+    _, blocks = page_wrappers.parse(f"<p>one</p>{between}<p>two</p>")
+    assert " ".join(text for text, _ in blocks) == " ".join(f"one {kept} two".split())
+
+
 @pytest.mark.parametrize(
     "operator",
     [packing.pack_documents, simhash.near_duplicates, repeated_passages.remove_repeats, sharding.shard_documents, line_chunks.remove_repeated_chunks],
