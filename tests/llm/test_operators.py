@@ -178,6 +178,23 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert len(pairs["hot"]) <= 5
 
 
+@pytest.mark.parametrize(
+    ("sizes", "most_split"),
+    [([100] * 20, 7), ([1000, *[2 + i % 12 for i in range(260)]], 8)],
+    ids=["large groups", "one hot text and small groups"],
+)
+def test_groups_stay_together_in_a_table_of_copies_only(spark, sizes, most_split):
+    texts = [f"text {i}" for i, size in enumerate(sizes) for _ in range(size)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, held = {}, [0] * 8
+    for r in sharding.shard_documents(docs, shards=8, block_rows=50).collect():
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+        held[r.shard] += 1
+    assert sum(held) == len(texts) and max(held) - min(held) <= 1
+    assert sum(len(s) > 1 for s in shards.values()) <= most_split
+    assert len(shards["text 0"]) <= sizes[0] // min(held) + 2
+
+
 def test_neighbours_are_exact_cosines_in_order(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 16)).astype("f4").astype(float)
