@@ -8,6 +8,7 @@ worker therefore encodes a word once and keeps its ids as bytes.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -15,6 +16,9 @@ import numpy as np
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a worker keeps; at about 250 bytes each this bounds the cache to some 100 MB.
 CACHED_WORDS = 400_000
+#: White space to Python's ``str.split``, but parts of words to the tokenizer.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{_SEPARATORS}]+")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -60,6 +64,14 @@ class _WordIds(dict):
         return ids
 
 
+def split_words(text: str) -> list[str]:
+    """The words of ``text`` between what the tokenizer takes for white space."""
+    for separator in _SEPARATORS:
+        if separator in text:
+            return _WORD.findall(text)
+    return text.split()
+
+
 _encoders: dict[int, _WordIds] = {}
 
 
@@ -70,4 +82,4 @@ def encoder(definition: str) -> Callable[[str | None], bytes]:
         _encoders.clear()
         _encoders[key] = _WordIds(definition)
     words = _encoders[key]
-    return lambda text: b"".join([words[w] for w in text.split()]) if text else b""
+    return lambda text: b"".join([words[w] for w in split_words(text)]) if text else b""

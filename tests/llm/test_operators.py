@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabml.llm import decontamination, language, line_chunks, neighbours, packing, page_text, page_wrappers, repeated_passages, sharding, simhash, token_store
+from tabml.llm import decontamination, language, line_chunks, neighbours, packing, page_text, page_wrappers, repeated_passages, sharding, simhash, token_ids, token_store
 from tabml.llm.components import components
 
 SCHEMA = "doc_id long, text string, part string, start string, shard string"
@@ -63,6 +63,13 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(docs, texts, tokeni
     assert len(by_sequence) <= packing.sequence_lower_bound(np.array([r.length for r in rows]), 256) + 1
 
 
+def test_ids_of_words_are_those_of_the_whole_text(tokenizer):
+    encode = token_ids.encoder(token_ids.tokenizer_json())
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    for text in [f"One{c}two, {c} {c}{c}three{c}" for c in spaces] + ["\x1c", "a\x1d\x1e b\u2003c\x1f"]:
+        assert [*np.frombuffer(encode(text), "<u4"), 1] == ids_of(tokenizer, text)
+
+
 def test_lower_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(3)
     for top in (20, 60, 100):
