@@ -84,17 +84,18 @@ def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of ``labelled``, from about ``per_language`` texts of each language.
 
     The sample is drawn by a hash of the text, so it does not depend on how rows are stored. A quarter of it
-    is kept aside to measure each bit's reliability. Rows with a null text or language are left out.
+    is kept aside to measure each bit's reliability. Copies of a text count once for each language they are labelled with. Rows
+    with a null text or language are left out.
     """
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in usable.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         raise ValueError("no labelled text to learn languages from")
     share = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, per_language / counts[lang])))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     # At most about per_language whole texts of each language, to count in one place.
-    sample = usable.where(draw < share[F.col("lang")]).withColumn("aside", F.pmod(F.crc32(F.encode("text", "UTF-8")), F.lit(4)) == 0)
+    sample = usable.where(draw < share[F.col("lang")]).distinct().withColumn("aside", F.pmod(F.crc32(F.encode("text", "UTF-8")), F.lit(4)) == 0)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((len(languages), _BUCKETS))

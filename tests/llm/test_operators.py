@@ -234,6 +234,12 @@ def test_languages_of_unseen_texts(spark):
     assert {(r.lang_pred, r.score) for r in language.identify(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_copies_of_a_text_do_not_change_the_language_model(spark):
+    rows = [(lang, sentence((lang, i))) for lang in ("aa", "bb") for i in range(60)]
+    models = [language.fit(spark.createDataFrame(rows + rows[:3] * copies, "lang string, text string"), per_language=30) for copies in (0, 200)]
+    assert np.array_equal(models[0].weights, models[1].weights) and np.array_equal(models[0].reliability, models[1].reliability)
+
+
 def test_repeated_line_runs_go_wherever_they_stand(spark):
     run = "\n".join(f"shared line number {i}" for i in range(40))
     own = ["\n".join(sentence((d, i), 6) for i in range(15)) for d in range(3)]
