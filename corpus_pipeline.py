@@ -22,8 +22,11 @@ from tabml.sources.tables import read_table, work_path, write_and_reread
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Documents whose language can be told; if none has a language to learn from, those with a letter."""
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -85,13 +85,13 @@ def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
 
     The sample is drawn by a hash of the text, so it does not depend on how rows are stored. A quarter of it
     is kept aside to measure each bit's reliability. Copies of a text count once for each language they are labelled with. Rows
-    with a null text or language are left out.
+    with a null text or language are left out; if none is left, the model has no languages and finds every text ``und``.
     """
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in usable.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((_BUCKETS, 1), np.float32), np.ones(1))
     share = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, per_language / counts[lang])))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     # At most about per_language whole texts of each language, to count in one place.
@@ -151,11 +151,12 @@ def identify(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.5
         for batch in batches:
             margins, known = np.zeros((batch.num_rows, model.codewords.shape[1])), np.zeros(batch.num_rows, bool)
             for i, (text,) in enumerate(rows_of([batch.column("text")])):
-                if _has_letter(text):
+                if model.languages and _has_letter(text):
                     margins[i], known[i] = _margins([text], model.weights)[0], True
-            best, score = decode(margins, model)
-            names = np.where(known, np.array(model.languages, object)[best], UNKNOWN)
-            score = np.where(known, score, 0.0)
+            names, score = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
+            if known.any():
+                best, fit = decode(margins, model)
+                names, score = np.where(known, np.array(model.languages, object)[best], UNKNOWN), np.where(known, fit, 0.0)
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(score), pa.array(score < ambiguous_below)]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 

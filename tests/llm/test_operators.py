@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabml.llm import decontamination, language, line_chunks, neighbours, packing, page_text, page_wrappers, repeated_passages, sharding, simhash, token_ids, token_store
 from tabml.llm.components import components
 
@@ -306,7 +307,36 @@ def test_text_behind_page_parts_that_are_left_out_stays(between, kept):
 
 @pytest.mark.parametrize(
     "operator",
-    [packing.pack_documents, simhash.near_duplicates, repeated_passages.remove_repeats, sharding.shard_documents, line_chunks.remove_repeated_chunks],
+    [
+        packing.pack_documents,
+        simhash.near_duplicates,
+        repeated_passages.remove_repeats,
+        sharding.shard_documents,
+        line_chunks.remove_repeated_chunks,
+        lambda docs: language.identify(docs, language.fit(docs.withColumn("lang", F.col("part")))),
+        lambda docs: page_text.extract_main_text(docs.select(F.col("doc_id").alias("page_id"), F.col("part").alias("url"), F.col("text").alias("html"))),
+        lambda docs: decontamination.contamination(docs, docs.select(F.col("doc_id").alias("item_id"), "text")),
+        lambda docs: neighbours.nearest(*[docs.select(F.col("doc_id").alias("id"), F.array(F.lit(1.0).cast("float")).alias("vector"))] * 2),
+    ],
 )
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("false")).count() == 0
+
+
+def test_empty_store(docs, tmp_path):
+    folder = f"file://{tmp_path}/store"
+    token_store.write_store(docs.where("false"), folder)
+    assert token_store.read_ids(token_store.look_up(docs.select("doc_id"), folder), folder).count() == 0
+
+
+DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
+
+
+def test_stages_take_empty_tables_and_documents_without_languages(spark, tmp_path):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    empty = spark.createDataFrame([], DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, str(tmp_path)).count() == 0
+    rows = [(1, "some text", None, 9), (2, "12 !?", None, 5), (3, None, None, None), (4, "漢字", None, 2)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
