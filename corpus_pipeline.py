@@ -5,7 +5,7 @@ executor costs at most one stage:
 
 1. language: documents in which no language can be told are dropped; missing languages are filled in;
 2. repeated lines: runs of lines that an earlier document has are cut out;
-3. near duplicates: one document of each group stays, the one with the smallest ``doc_id``;
+3. near duplicates: one row of each group stays, the one with the smallest ``doc_id``, or any if none has one;
 4. benchmark passages: documents that contain a passage of a benchmark item are dropped;
 5. packing: what is left is tokenised and packed into sequences.
 
@@ -36,10 +36,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates, also where ``doc_id`` is null or repeated."""
+    # Stored, so that each row has the same number whenever it is read.
+    rows = write_and_reread(docs.withColumn("_row", F.monotonically_increasing_id()), work_path(spark, "numbered", fresh=True))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_distance=4)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ windows 95-bit hashes in place of edge labels.
 
 Words are separated by ASCII white space and kept unchanged. A null or empty text has no words. Of rows that
 repeat a ``doc_id``, equal ones get equal results; a window that only repeats under its own ``doc_id`` stays.
+Rows without a ``doc_id`` have no place in the order of documents: they are returned whole, and nothing is removed because of them.
 """
 
 from __future__ import annotations
@@ -158,13 +159,13 @@ def remove_repeats(docs: DataFrame, window: int = 50, prefix: int = 16) -> DataF
 
     key = "doc_id long, text_key long"
     runs = "removed array<struct<first: long, length: long>>"
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").where("doc_id is not null")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     texts = stored(rows.mapInArrow(summarise, f"{key}, n_words long, whole_sha256 string, prefixes array<long>"))
 
     # Copies of a text with a smaller doc_id repeat from end to end.
     first = texts.where(F.col("n_words") >= window).groupBy("whole_sha256").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     texts = texts.join(stored(first.where("copies > 1").drop("copies")), "whole_sha256", "left").withColumn("copy", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)))
-    prefixes = texts.where(~F.col("copy")).select("doc_id", "text_key", F.explode("prefixes").alias("prefix"))
+    prefixes = texts.where(~F.col("copy") & F.col("doc_id").isNotNull()).select("doc_id", "text_key", F.explode("prefixes").alias("prefix"))
     prefixes = stored(prefixes)
     shared = prefixes.groupBy("prefix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("prefix")
     by_text = prefixes.join(stored(shared), "prefix").groupBy("doc_id", "text_key").agg(F.collect_set("prefix").alias("shared"))

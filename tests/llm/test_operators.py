@@ -144,6 +144,13 @@ def test_repeated_passages_match_a_plain_scan(docs, texts):
     assert got == want and any(n for _, n, _ in want.values())
 
 
+def test_rows_without_a_doc_id_keep_their_passages(spark):
+    text = sentence("passage", 60)
+    docs = spark.createDataFrame([(None, text), (None, text), (2, text), (3, text)], "doc_id long, text string")
+    got = [(r.doc_id, r.n_words, r.n_removed) for r in repeated_passages.remove_repeats(docs).collect()]
+    assert sorted(got, key=str) == [(2, 60, 0), (3, 60, 60), (None, 60, 0), (None, 60, 0)]
+
+
 def test_contamination_matches_a_plain_scan(spark, docs, texts):
     items = [(1, " ".join(texts[8].split()[3:25]).upper()), (2, "WORD"), (3, None), (4, "?!"), (5, sentence("absent")), (6, "漢字")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -340,3 +347,11 @@ def test_stages_take_empty_tables_and_documents_without_languages(spark, tmp_pat
     rows = [(1, "some text", None, 9), (2, "12 !?", None, 5), (3, None, None, None), (4, "漢字", None, 2)]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, tmp_path):
+    a, b, c = (sentence(name, 60) for name in "abc")
+    rows = [(7, a), (3, a), (3, a), (None, a), (None, b), (None, b), (3, c)]
+    docs = spark.createDataFrame([(i, t, None, len(t)) for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 3), (b, None), (c, 3)])
