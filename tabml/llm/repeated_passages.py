@@ -1,20 +1,17 @@
-"""Remove passages that an earlier document already has, found with suffix trees partitioned by prefix.
+"""Remove passages that an earlier document already has, found by hashes of word windows.
 
 A passage repeats if ``window`` consecutive words also start in a document with a smaller
-``doc_id``. Such a repeat is a node at depth ``window`` or more in the suffix tree of all documents'
-words. The tree is never built whole:
-
-1. Suffixes are first split by short prefixes. Of the prefixes that start within each window only the one
-   with the smallest hash is looked at, so equal windows choose the same one. A prefix in
-   only one text has no deep node under it, and its suffixes are dropped here.
-2. Suffixes under shared prefixes are split again by their first ``window`` words, which puts each deep
-   node with all its leaves into one group, and the group's smallest ``doc_id`` is found by
-   partial aggregation, however many leaves there are.
-3. The leaves of later documents mark their windows; runs of marked windows are the maximal repeats, and
+``doc_id``. Windows are compared in two steps, so that most are never moved:
+
+1. Of the short prefixes that start within each window only the one with the smallest hash is looked at, so equal
+   windows choose the same one. Windows whose prefix is in only one text can't repeat and are dropped here.
+2. The other windows are grouped by a hash of all their words, and each group's smallest ``doc_id`` is found by
+   partial aggregation, however many windows are equal.
+3. The windows of later documents are marked; runs of marked windows are the maximal repeats, and
    their words are removed.
 
 Copies of a whole text are collapsed into the smallest ``doc_id`` beforehand. Prefixes have 64-bit hashes and
-windows 95-bit hashes in place of edge labels.
+windows 95-bit hashes; the words behind equal hashes are not compared.
 
 Words are separated by ASCII white space and kept unchanged. A null or empty text has no words. Of rows that
 repeat a ``doc_id``, equal ones get equal results; a window that only repeats under its own ``doc_id`` stays.
