@@ -21,6 +21,11 @@ from tabml.llm import decontamination, language, line_chunks, packing, simhash
 from tabml.sources.tables import read_table, work_path, write_and_reread
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for each row; stored, so that it is the same whenever it is read."""
+    return write_and_reread(docs.withColumn("_row", F.monotonically_increasing_id()), work_path(spark, "numbered", fresh=True))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; if none has a language to learn from, those with a letter."""
     model = language.fit(docs)
@@ -37,8 +42,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates, also where ``doc_id`` is null or repeated."""
-    # Stored, so that each row has the same number whenever it is read.
-    rows = write_and_reread(docs.withColumn("_row", F.monotonically_increasing_id()), work_path(spark, "numbered", fresh=True))
+    rows = numbered(spark, docs)
     groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_distance=4)
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
@@ -46,9 +50,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share no ten-word passage with a benchmark item."""
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that share no ten-word passage with a benchmark item, each row judged by its own text."""
+    rows = numbered(spark, docs)
+    found = decontamination.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -355,3 +355,12 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, None, len(t)) for i, t in rows], DOCUMENTS)
     kept = corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 3), (b, None), (c, 3)])
+
+
+def test_benchmark_passages_count_for_each_row_by_itself(spark, tmp_path):
+    item, a, b = (sentence(name, 20) for name in ("item", "a", "b"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{a} {item}"), (None, a), (5, f"{b} {item}"), (5, b), (6, item), (7, None)]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.without_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert sorted([(r.doc_id, r.text) for r in kept], key=str) == sorted([(None, a), (5, b), (7, None)], key=str)
