@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm import decontamination, language, line_chunks, neighbours, packing, page_text, repeated_passages, sharding, simhash, token_store
+from tabml.llm import (
+    balanced_packing,
+    decontamination,
+    language,
+    line_chunks,
+    manifest,
+    neighbours,
+    packing,
+    page_text,
+    repeated_passages,
+    sharding,
+    simhash,
+    token_store,
+)
 from tabml.sources.tables import read_table, work_path
 
 
@@ -83,3 +96,39 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked by at most four differing bits."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def balanced_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in full sequences of 4096 with balanced attention costs."""
+    return balanced_packing.pack_balanced(read_table(spark, data_dir, "documents"), capacity=4096, end_id=2)
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' Merkle manifest, and whether it tells apart rows that were changed since.
+
+    A third of the documents is checked with the capital letters A to Z of its text made small; these must fail, unless there are none.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 0
+    later = F.when(changed, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    original = manifest.record_digest(*fields, F.col("text"))
+    built = manifest.build_manifest(
+        documents.select(
+            F.col("lang").alias("name"),
+            F.col("doc_id").alias("key"),
+            original.alias("digest"),
+            F.when(changed & (later != F.col("text")), manifest.record_digest(*fields, later)).otherwise(original).alias("claimed"),
+        )
+    )
+    siblings = F.array_join(F.transform("path", lambda step: step["siblings"]), "")
+    checked = manifest.proofs(built).select(
+        F.col("key").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        F.col("part_root").alias("subroot"),
+        F.lit(built.root).alias("root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.folded(F.col("claimed"), F.col("path")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
