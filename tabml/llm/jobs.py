@@ -22,6 +22,7 @@ from tabml.llm import (
     repeated_passages,
     sharding,
     simhash,
+    token_alignment,
     token_store,
 )
 from tabml.sources.tables import read_table, work_path
@@ -127,8 +128,18 @@ def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"),
         F.col("digest").alias("leaf"),
         F.col("part_root").alias("subroot"),
-        F.lit(built.root).alias("root"),
+        F.lit(built.root).cast("string").alias("root"),
         F.sha2(siblings, 256).alias("proof_sha256"),
         manifest.folded(F.col("claimed"), F.col("path")).alias("folded_root"),
     )
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how common its links between the two are.
+
+    The groups are given as their SHA-256; it is empty for documents without tokens.
+    """
+    aligned = token_alignment.align_documents(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
