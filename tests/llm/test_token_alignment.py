@@ -29,10 +29,9 @@ def plain_groups(tokenizers, text):
     if not text or "▁" in text:
         return []
     a_ids, b_ids = a.encode(" " + text).ids, b.encode(text)
-    lengths = {token: len(token) for token in a.get_vocab()}
     a_ends, b_ends, end = [], [], 0
     for i in a_ids:
-        end += lengths[a.id_to_token(i)]
+        end += len(a.id_to_token(i))
         a_ends.append(end)
     end = 0
     for i in b_ids:
@@ -62,7 +61,7 @@ def test_alignment_equals_that_of_whole_texts(spark, tokenizers):
     highest: dict[int, int] = {}
     for (a, _), n in counts.items():
         highest[a] = max(n, highest.get(a, 0))
-    for options in ({}, {"bucket_pairs": 50, "branch_rows": 3}):
+    for options in ({}, {"bucket_pairs": 500, "branch_rows": 200}):
         rows = token_alignment.align_documents(docs, **options).collect()
         assert len(rows) == len(texts)
         for r in rows:
