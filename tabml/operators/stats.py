@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tabml.operators.features import assemble, category_indexer, label_indexer
+
 
 def chi_square_tail(statistic: float, dof: int) -> float:
     """Probability that a chi-square variable with ``dof`` degrees of freedom exceeds ``statistic``; 1.0 at 0 dof."""
@@ -85,3 +87,12 @@ def top_slots_by_p_value(tests: DataFrame, k: int) -> list[int]:
 def select_slots(df: DataFrame, array_col: str, slots: Sequence[int], output: str) -> DataFrame:
     """Append the chosen slots of an array column, in the given order."""
     return df.withColumn(output, F.array(*[F.col(array_col)[i] for i in slots]).cast("array<double>"))
+
+
+def chi_square_by_category(df: DataFrame, columns: Sequence[str], label_col: str) -> DataFrame:
+    """Chi-square of each categorical column against ``label_col``, named by ``feature``; null is a category of its own."""
+    indexed = category_indexer(columns).fit(df).transform(df)
+    labelled = label_indexer(label_col, "_label").fit(df).transform(indexed)
+    vectors = assemble(labelled, [f"{c}_index" for c in columns], "_cats")
+    names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("slot") + 1)
+    return chi_square_by_slot(vectors, "_cats", "_label").select(names.alias("feature"), "statistic", "dof", "p_value")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.expressions import PRICE_THRESHOLD, cut_label, price_group
-from tabml.operators import features, relational, stats
+from tabml.operators import features, relational, stats, workflow
 from tabml.plans.listings import listings
 from tabml.sources.tables import work_path, write_and_reread
 
@@ -26,6 +26,14 @@ PRICE_GROUP_SQL = (
     "SELECT *, CASE WHEN price >= {t} THEN 'high_price' WHEN price < {t} THEN 'low_price' END AS price_group "
     "FROM __THIS__"
 ).format(t=PRICE_THRESHOLD)
+LISTING_SPEC = workflow.FeatureSpec(
+    key="listing_id",
+    numeric=tuple(NUMERIC),
+    categorical=tuple(CATEGORICAL),
+    label="cut_label",
+    derived_sql=PRICE_GROUP_SQL,
+    kept=("listed_at",),
+)
 
 
 def vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,27 +90,7 @@ def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     index), so each category value maps to exactly one index.
     """
     df = labelled_listings(spark, data_dir).withColumn("price_group", price_group("price"))
-    return categorical_chi_square(df, "cut_label")
-
-
-def categorical_chi_square(df: DataFrame, label_col: str) -> DataFrame:
-    """Chi-square of each CATEGORICAL column of ``df`` against ``label_col``, named by feature."""
-    idx = features.category_indexer(CATEGORICAL).fit(df)
-    lab = features.label_indexer(label_col, "_label").fit(df)
-    prepared = lab.transform(idx.transform(df))
-    vec = features.assemble(prepared, [f"{c}_index" for c in CATEGORICAL], "_cats")
-    tests = stats.chi_square_by_slot(vec, "_cats", "_label")
-    names = F.element_at(F.array(*[F.lit(c) for c in CATEGORICAL]), F.col("slot") + 1)
-    return tests.select(names.alias("feature"), "statistic", "dof", "p_value")
-
-
-def fit_preprocessing(rows: DataFrame) -> tuple[PipelineModel, PipelineModel]:
-    """Fit the feature pipeline and the label indexer on ``rows``."""
-    feats = features.listing_feature_pipeline(NUMERIC, ["color", "clarity", "price_group"], PRICE_GROUP_SQL).fit(rows)
-    from pyspark.ml import Pipeline
-
-    label = Pipeline(stages=[features.label_indexer("cut_label", "label")]).fit(rows)
-    return feats, label
+    return stats.chi_square_by_category(df, CATEGORICAL, "cut_label")
 
 
 def prepare(rows: DataFrame, feats: PipelineModel, label: PipelineModel) -> DataFrame:
@@ -119,7 +107,7 @@ def feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_path(spark, "feature_preparation", fresh=True)
     # Stored once: every fit and the final table read the rows again.
     rows = write_and_reread(model_rows(spark, data_dir), f"{run}/rows")
-    feats, label = fit_preprocessing(rows)
+    feats, label = workflow.fit_preprocessing(rows, LISTING_SPEC)
     feats.write().overwrite().save(f"{run}/feature_pipeline")
     label.write().overwrite().save(f"{run}/label_indexer")
     table = prepare(rows, feats, label).select(
