@@ -121,8 +121,10 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], log_buckets: int = 14
     )
     unpivoted = df.select(F.inline(pairs))
     sketches = unpivoted.groupBy("column_name").agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("h", log_buckets)), F.lit(0)).cast("bigint").alias("approx_distinct"))
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return sketches.orderBy(order).select("column_name", "approx_distinct")
+    # An empty table has no pairs, but its columns have 0 values.
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "_place int, column_name string")
+    counted = names.join(sketches, "column_name", "left").orderBy("_place")
+    return counted.select("column_name", F.coalesce("approx_distinct", F.lit(0)).alias("approx_distinct"))
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -107,6 +107,8 @@ def feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     run = work_path(spark, "feature_preparation", fresh=True)
     # Stored once: every fit and the final table read the rows again.
     rows = write_and_reread(model_rows(spark, data_dir), f"{run}/rows")
+    if rows.isEmpty():
+        return spark.createDataFrame([], "listing_id bigint, listed_at timestamp, features array<double>, label double")
     feats, label = workflow.fit_preprocessing(rows, LISTING_SPEC)
     feats.write().overwrite().save(f"{run}/feature_pipeline")
     label.write().overwrite().save(f"{run}/label_indexer")

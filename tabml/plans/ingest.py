@@ -31,7 +31,7 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     checked = feed.validate_lines(lines).withColumn("good", F.col("reason").isNull())
     checked.write.mode("overwrite").partitionBy("good").parquet(out_dir)
-    return feed.good_lines(lines.sparkSession.read.parquet(out_dir).where("good = 'true'"))
+    return feed.good_lines(lines.sparkSession.read.schema(checked.schema).parquet(out_dir).where("good"))
 
 
 def csv_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def csv_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the last ingest of ``data_dir``."""
-    return feed.quarantined_lines(spark.read.parquet(ingest_folder(spark, data_dir)).where("good = 'false'"))
+    schema = feed.validate_lines(feed_lines(spark, data_dir)).withColumn("good", F.lit(True)).schema
+    return feed.quarantined_lines(spark.read.schema(schema).parquet(ingest_folder(spark, data_dir)).where("not good"))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.expressions import cut_label, price_group
 from tabml.operators import profile, relational, sampling
-from tabml.sources.tables import folder_key, path_exists, read_table, work_path, write_and_reread
+from tabml.sources.tables import files_state, folder_key, path_exists, read_table, work_path, write_and_reread
 
 MEASURES = ["carat", "depth", "table", "price", "x", "y", "z"]
 
@@ -286,9 +286,11 @@ def latest_listing_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-listings table: the newest distinct version(s) of every listing.
 
     The listings are merged into the data folder's current table, which stays in the
-    work folder from run to run.
+    work folder from run to run. Once the files of the listings have changed, a new table is begun
+    from all of them, since rows may have been taken out as well as added.
     """
-    return merge_into_current(work_path(spark, "current_listings", folder_key(data_dir)), listings(spark, data_dir))
+    rows = listings(spark, data_dir)
+    return merge_into_current(work_path(spark, "current_listings", folder_key(data_dir), files_state(rows)), rows)
 
 
 def merge_into_current(folder: str, incoming: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +54,12 @@ def folder_key(data_dir: str) -> str:
     return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def files_state(table: DataFrame) -> str:
+    """A short name for the names, sizes and times of the files of a stored table: changed files give a new one."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return "-".join(map(str, files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on whatever storage its scheme names; other failures are raised."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
