@@ -100,14 +100,19 @@ class Aligner:
         a = np.fromiter(chain.from_iterable(a_ids), np.int64, a_bounds[-1])
         b = np.fromiter(chain.from_iterable(b_ids), np.int64, b_bounds[-1])
         a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        shared = np.intersect1d(a_end, b_end, assume_unique=True)
-        a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+        # A token's group is the number of places before its end at which a token of each vocabulary ends.
+        ends = np.zeros((2, a_end[-1] + 1 if len(a) else 1), bool)
+        ends[0, a_end] = True
+        ends[1, b_end] = True
+        shared = ends.all(0)
+        a_last, b_last = shared[a_end], shared[b_end]
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
         # Each A id is linked with the run of B ids in its group.
-        b_start = np.searchsorted(b_group, np.arange(len(shared) + 1))
+        b_start = _bounds(np.bincount(b_group))
         times = np.diff(b_start)[a_group]
         links = _bounds(times)
         partner = np.arange(links[-1]) + np.repeat(b_start[a_group] - links[:-1], times)
-        groups = np.concatenate((a_group, [len(shared)]))[a_bounds]
+        groups = np.concatenate((a_group, [a_last.sum()]))[a_bounds]
         return Aligned(a, b, a_group, b_group, a_bounds, b_bounds, groups, np.repeat(a, times) << 16 | b[partner], links[a_bounds])
 
     def written_groups(self, found: Aligned) -> list[str]:
@@ -115,8 +120,8 @@ class Aligner:
         size = len(found.a) + len(found.b)
         marked = np.empty(size, np.int64)
         # A group's A ids come after the B ids of all earlier groups, its B ids after its own A ids.
-        a_place = np.arange(len(found.a)) + np.searchsorted(found.b_group, found.a_group)
-        b_place = np.arange(len(found.b)) + np.searchsorted(found.a_group, found.b_group, side="right")
+        a_place = np.arange(len(found.a)) + _bounds(np.bincount(found.b_group))[found.a_group]
+        b_place = np.arange(len(found.b)) + _bounds(np.bincount(found.a_group))[found.b_group + 1]
         marked[a_place] = found.a + (np.diff(found.a_group, append=-1) != 0) * (1 << 16)
         marked[b_place] = found.b + (np.diff(found.b_group, append=-1) != 0) * (2 << 16)
         bounds = (found.a_bounds + found.b_bounds).tolist()
