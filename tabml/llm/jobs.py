@@ -35,7 +35,7 @@ def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with runs of lines removed that an earlier document has."""
-    return line_chunks.remove_repeated_chunks(read_table(spark, data_dir, "documents"))
+    return line_chunks.remove_repeated_chunks(read_table(spark, data_dir, "documents"), least_characters=20)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,21 @@ it stands. Chunks that occur more than once in the corpus are compared byte for
 occurrence (smallest ``doc_id``, then earliest in the text) stays, and the lines of all others are removed; as
 chunks overlap, these lines reach from one end of a repeated run to the other.
 
-Chunks are found and compared by hash first; only the bytes of chunks whose hash repeats are moved, and
+Chunks with fewer than ``least_characters`` characters, blanks aside, are no repeats; with 20, code keeps its closing braces and
+tables their rules. Between the lines of a longer repeat they go with their neighbours.
+
+The texts are shuffled once, into a table bucketed by document; what is found out about them is then brought to where they
+lie. Chunks are found and compared by hash first; only the bytes of chunks whose hash repeats are moved, and
 equal ones are aggregated before the shuffle, however often they occur. Blank lines do not count as lines, so
 runs of blank lines never repeat by themselves; those between the lines of a chunk belong to it.
 
 Null texts stay null and texts without repeats stay as they are, down to the byte, as do rows without a ``doc_id``. A document
-that repeats from end to end becomes an empty text; no row is dropped. Of rows that repeat a ``doc_id``, equal ones get equal results.
+that repeats from end to end becomes an empty text; no row is dropped. Long texts are worked on whole, one at a time, and an empty table stays empty. Of rows that repeat a ``doc_id``, equal ones get equal results.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +30,9 @@ from pyspark.sql import functions as F
 
 from tabml.sources.tables import work_path, write_and_reread
 
+#: Text per bucket; a task reads one.
+BUCKET_BYTES = 64 * 2**20
+
 
 def line_spans(text: str) -> list[tuple[int, int]]:
     """Start and end, in characters, of the non-blank lines, without their line ends."""
@@ -36,7 +44,21 @@ def line_spans(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
+def _bucketed(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """``texts``, stored in buckets of ``keys`` of about ``BUCKET_BYTES``, so that joins on these leave them where they are."""
+    spark = texts.sparkSession
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(spark.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES))
+    name = f"tabml_line_chunks_{uuid.uuid4().hex}"
+    writer = texts.repartition(buckets, *keys).write.format("parquet").option("path", work_path(spark, "line_chunks", fresh=True))
+    writer.bucketBy(buckets, *keys).saveAsTable(name)
+    stored = spark.table(name)
+    # Only the name goes: the files of a table with a path of its own stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2, least_characters: int = 1) -> DataFrame:
     """``docs`` with repeated runs of ``least_lines`` or more lines cut out of ``text``, and ``removed_chunks``, how many runs were.
 
     Needs ``doc_id`` and ``text``; other columns are kept, and ``removed_chunks`` is replaced if present.
@@ -46,10 +68,12 @@ def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
     def stored(frame: DataFrame) -> DataFrame:
         return write_and_reread(frame, work_path(spark, "line_chunks", fresh=True))
 
-    def chunks(text: str) -> Iterator[bytes]:
+    def chunks(text: str) -> Iterator[tuple[int, bytes]]:
         lines = line_spans(text)
-        for (start, _), (_, end) in zip(lines, lines[least_lines - 1 :]):
-            yield text[start:end].encode("utf-8", "surrogatepass")
+        for number, ((start, _), (_, end)) in enumerate(zip(lines, lines[least_lines - 1 :])):
+            chunk = text[start:end]
+            if len(chunk) >= least_characters and len("".join(chunk.split())) >= least_characters:
+                yield number, chunk.encode("utf-8", "surrogatepass")
 
     def list_hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh3_128_digest
@@ -58,7 +82,7 @@ def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
             rows = [
                 (doc_id, key, number, xxh3_128_digest(chunk))
                 for doc_id, key, text in frame.itertuples(index=False)
-                for number, chunk in enumerate(chunks(text))
+                for number, chunk in chunks(text)
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "text_key", "number", "hash"])
 
@@ -67,7 +91,7 @@ def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
             rows = []
             for doc_id, key, text, numbers in frame.itertuples(index=False):
                 wanted = set(numbers)
-                rows += [(doc_id, key, number, chunk) for number, chunk in enumerate(chunks(text)) if number in wanted]
+                rows += [(doc_id, key, number, chunk) for number, chunk in chunks(text) if number in wanted]
             yield pd.DataFrame(rows, columns=["doc_id", "text_key", "number", "chunk"])
 
     @F.pandas_udf("string")
@@ -76,14 +100,17 @@ def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
 
     keys = ["doc_id", "text_key"]
     key = "doc_id long, text_key long, number int"
-    keyed = docs.drop("text_key", "removed_chunks").withColumn("text_key", F.xxhash64("text"))
-    texts = keyed.select(F.col("doc_id").cast("long"), "text_key", "text").where("text is not null and doc_id is not null")
+    kept = [c for c in docs.columns if c != "removed_chunks"]
+    # The other columns travel in one of their own, so their names can't clash with those used here.
+    others = F.struct(*[c for c in kept if c != "text"]).alias("others")
+    keyed = _bucketed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text", others), keys)
+    texts = keyed.select("doc_id", "text_key", "text").where("text is not null and doc_id is not null")
     hashes = stored(texts.mapInPandas(list_hashes, f"{key}, hash binary"))
     place = F.struct("doc_id", "number", "text_key")
     repeated = hashes.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("hash")
     suspects = stored(hashes.join(stored(repeated), "hash").groupBy(*keys).agg(F.collect_set("number").alias("numbers")))
     # Equal bytes, not equal hashes, decide what repeats.
-    candidates = stored(texts.join(suspects, keys).mapInPandas(list_bytes, f"{key}, chunk binary"))
+    candidates = stored(texts.join(suspects.hint("shuffle_hash"), keys).mapInPandas(list_bytes, f"{key}, chunk binary"))
     # Stored before it is joined, so that Spark can split the rows of a very common chunk.
     first = stored(candidates.groupBy("chunk").agg(F.min(place).alias("first")))
     repeats = candidates.join(first, "chunk").where(F.col("first") < place)
@@ -93,11 +120,9 @@ def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
     lines = repeats.select(*keys, F.explode(F.sequence(start, F.col("number") + (least_lines - 1))).alias("line"))
     removals = lines.groupBy(*keys).agg(F.array_sort(F.collect_set("line")).alias("_lines"))
     starts_run = F.filter("_lines", lambda line, i: (i == 0) | (F.get("_lines", i - 1) < line - 1))
-    joined = keyed.join(stored(removals.withColumn("_runs", F.size(starts_run))), keys, "left")
-    return joined.select(
-        *[F.when(F.col("_lines").isNull(), F.col("text")).otherwise(cut("text", "_lines")).alias(c) if c == "text" else F.col(c) for c in keyed.columns if c != "text_key"],
-        F.coalesce("_runs", F.lit(0)).alias("removed_chunks"),
-    )
+    joined = keyed.join(stored(removals.withColumn("_runs", F.size(starts_run))).hint("shuffle_hash"), keys, "left")
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(cut("text", "_lines")).alias("text")
+    return joined.select(*[text if c == "text" else F.col("others")[c].alias(c) for c in kept], F.coalesce("_runs", F.lit(0)).alias("removed_chunks"))
 
 
 def _without(text: str | None, lines: np.ndarray | None) -> str | None:
