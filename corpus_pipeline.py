@@ -37,7 +37,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the runs of lines that earlier ones have; ``n_chars`` follows the text."""
-    return line_chunks.remove_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return line_chunks.remove_repeated_chunks(docs, least_characters=20).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
