@@ -65,13 +65,21 @@ def block_masks(max_distance: int, blocks: int) -> list[int]:
     return [m - 2**64 if m >= 2**63 else m for m in masks]
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, blocks: int = 7) -> DataFrame:
+def blocks_for(count: int, max_distance: int) -> int:
+    """The fewest blocks whose keys are wide enough that ``count`` random fingerprints would share them with about one other each."""
+    blocks = max_distance + 1
+    while blocks < 64 and 2 ** (64 * (blocks - max_distance) / blocks) < count:
+        blocks += 1
+    return blocks
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, blocks: int | None = None) -> DataFrame:
     """``doc_id``, ``bits`` and ``component_id``, the smallest ``doc_id`` linked to it, per row of ``docs``.
 
-    More ``blocks`` make more rows but more selective keys; seven suit up to some
-    hundred million distinct fingerprints.
+    More ``blocks`` make more rows but more selective keys; the groups are the same. By default their number follows from that
+    of the distinct fingerprints.
     """
-    if blocks <= max_distance:
+    if blocks is not None and blocks <= max_distance:
         raise ValueError("blocks must exceed max_distance")
     spark = docs.sparkSession
 
@@ -79,7 +87,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         return write_and_reread(frame, work_path(spark, "simhash", fresh=True))
 
     prints = stored(fingerprints(docs, shingle_words))
-    nodes = prints.select("bits").distinct()
+    nodes = stored(prints.select("bits").distinct())
+    blocks = blocks or blocks_for(nodes.count(), max_distance)
     masks = F.array(*[F.struct(F.lit(i).alias("part"), F.col("bits").bitwiseAND(F.lit(m)).alias("key"))
                       for i, m in enumerate(block_masks(max_distance, blocks))])
     keyed = nodes.select("bits", F.explode(masks).alias("k")).select("bits", "k.part", "k.key")
@@ -106,7 +115,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     links = labelled.join(other, condition).select(F.col("component").alias("a"), F.col("other_component").alias("b"))
     merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
 
-    groups = (
+    # Stored before they are joined, so that Spark can split the fingerprints of a very large group.
+    groups = stored(
         nodes.join(known.withColumnRenamed("node", "bits"), "bits", "left")
         .withColumn("component", F.coalesce("component", "bits"))
         .join(merged, "component", "left")
