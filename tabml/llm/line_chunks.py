@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 
 from tabml.sources.tables import work_path, write_and_reread
 
-#: Text per bucket; a task reads one.
-BUCKET_BYTES = 64 * 2**20
+#: Text per bucket, of which a task reads one, as long as Spark allows that many buckets.
+BUCKET_BYTES = 24 * 2**20
+#: Documents whose chunks a task lists at once.
+LISTED_ROWS = 1000
 
 
 def line_spans(text: str) -> list[tuple[int, int]]:
@@ -44,11 +46,18 @@ def line_spans(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for at in range(0, len(frame), LISTED_ROWS):
+            yield frame.iloc[at : at + LISTED_ROWS]
+
+
 def _bucketed(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``texts``, stored in buckets of ``keys`` of about ``BUCKET_BYTES``, so that joins on these leave them where they are."""
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(spark.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(most, max(spark.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES)))
     name = f"tabml_line_chunks_{uuid.uuid4().hex}"
     writer = texts.repartition(buckets, *keys).write.format("parquet").option("path", work_path(spark, "line_chunks", fresh=True))
     writer.bucketBy(buckets, *keys).saveAsTable(name)
@@ -78,7 +87,7 @@ def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2, least_characte
     def list_hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh3_128_digest
 
-        for frame in frames:
+        for frame in _slices(frames):
             rows = [
                 (doc_id, key, number, xxh3_128_digest(chunk))
                 for doc_id, key, text in frame.itertuples(index=False)
@@ -87,7 +96,7 @@ def remove_repeated_chunks(docs: DataFrame, least_lines: int = 2, least_characte
             yield pd.DataFrame(rows, columns=["doc_id", "text_key", "number", "hash"])
 
     def list_bytes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _slices(frames):
             rows = []
             for doc_id, key, text, numbers in frame.itertuples(index=False):
                 wanted = set(numbers)
