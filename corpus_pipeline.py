@@ -9,16 +9,40 @@ executor costs at most one stage:
 4. benchmark passages: documents that contain a passage of a benchmark item are dropped;
 5. packing: what is left is tokenised and packed into sequences.
 
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. A stage begins by deleting the intermediate tables of
+earlier ones, so the result of a stage must be stored before the next one is called.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm import decontamination, language, line_chunks, packing, simhash
-from tabml.sources.tables import read_table, work_path, write_and_reread
+from tabml.sources.tables import discard_work, read_table, recorded_work, work_path, write_and_reread
+
+
+# Intermediate tables of the stages called so far.
+_LEFT: list[str] = []
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def tidy(stage: Stage) -> Stage:
+    """``stage``, with the intermediate tables of earlier stages deleted first, unless ``docs`` still reads them."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        discard_work(_LEFT, docs)
+        with recorded_work() as made:
+            result = stage(spark, docs, data_dir)
+        _LEFT.extend(made)
+        return result
+
+    return run_stage
 
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -26,6 +50,7 @@ def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return write_and_reread(docs.withColumn("_row", F.monotonically_increasing_id()), work_path(spark, "numbered", fresh=True))
 
 
+@tidy
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; if none has a language to learn from, those with a letter."""
     model = language.fit(docs)
@@ -35,11 +60,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+@tidy
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the runs of lines that earlier ones have; ``n_chars`` follows the text."""
     return line_chunks.remove_repeated_chunks(docs, least_characters=20).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@tidy
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates, also where ``doc_id`` is null or repeated."""
     rows = numbered(spark, docs)
@@ -49,6 +76,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
+@tidy
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no ten-word passage with a benchmark item, each row judged by its own text."""
     rows = numbered(spark, docs)
@@ -56,6 +84,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
     return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
+@tidy
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's pieces with their places in sequences of 4096 tokens."""
     return packing.pack_documents(docs, capacity=4096)

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +48,36 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     path = "/".join([checkpoint_root(spark), "tabml", *parts])
     if fresh:
         path = f"{path}-{uuid.uuid4().hex[:12]}"
+        for made in _RECORDS:
+            made.append(path)
     return path
 
 
+# Lists that take note of every fresh work folder, while their ``recorded_work`` is open.
+_RECORDS: list[list[str]] = []
+
+
+@contextmanager
+def recorded_work() -> Iterator[list[str]]:
+    """A list of the fresh work folders that are made while it is open."""
+    made: list[str] = []
+    _RECORDS.append(made)
+    try:
+        yield made
+    finally:
+        _RECORDS[:] = [record for record in _RECORDS if record is not made]
+
+
+def discard_work(made: list[str], needed: DataFrame) -> None:
+    """Delete the folders of a ``recorded_work`` list, and take them off it, but for those that ``needed`` reads."""
+    spark = needed.sparkSession
+    read = needed.inputFiles() if made else []
+    for path in [path for path in made if not any(f"{path.split(':', 1)[-1].lstrip('/')}/" in file for file in read)]:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        made.remove(path)
+
+
 def folder_key(data_dir: str) -> str:
     """A short name for a data folder, the same in every session that gives the same path or URI."""
     return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
