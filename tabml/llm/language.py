@@ -28,6 +28,8 @@ from tabml.llm.batches import rows_of
 UNKNOWN = "und"
 _BUCKETS = 1 << 16
 _SIZES = (1, 2, 3)
+#: Characters of a text that are counted at a time.
+_SLICE = 1 << 20
 #: Whether a code point of the basic plane is a letter; the last entry stands for all beyond.
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
 
@@ -55,20 +57,36 @@ def codewords(languages: int) -> np.ndarray:
     return np.stack([rng.permutation(half) for _ in range(64)], 1)
 
 
-def gram_buckets(text: str) -> np.ndarray:
-    """Hash buckets of a text's character n-grams, letters in lower case and everything else as one blank."""
-    letters = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    is_letter = _IS_LETTER[np.minimum(letters, len(_IS_LETTER) - 1)]
-    kept = np.where(is_letter, letters, 32)
-    kept = np.concatenate(([32], kept[is_letter | np.concatenate(([False], is_letter[:-1]))], [32])).astype(np.uint32)
-    if len(kept) < 3:
-        return np.zeros(0, np.int64)
-    buckets, rolling = [], np.zeros(len(kept), np.uint32)
+def gram_counts(text: str) -> np.ndarray:
+    """How many of a text's character n-grams fall into each hash bucket, letters in lower case and everything else as one blank.
+
+    A text is read in slices, so memory does not grow with it beyond the text itself.
+    """
+    lowered, counts = text.lower(), np.zeros(_BUCKETS, np.int64)
+    before, blank = np.zeros(0, np.uint32), np.array([32], np.uint32)
+    after_letter = False
+    for at in range(0, len(lowered), _SLICE):
+        letters = np.frombuffer(lowered[at : at + _SLICE].encode("utf-32-le", "surrogatepass"), np.uint32)
+        is_letter = _IS_LETTER[np.minimum(letters, len(_IS_LETTER) - 1)]
+        kept = np.where(is_letter, letters, np.uint32(32))[is_letter | np.concatenate(([after_letter], is_letter[:-1]))]
+        after_letter = bool(is_letter[-1])
+        if len(kept):
+            before = _count_grams(counts, before, kept if len(before) else np.concatenate((blank, kept)))
+    if len(before):
+        _count_grams(counts, before, blank)
+    return counts
+
+
+def _count_grams(counts: np.ndarray, before: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Add the n-grams that end in ``new`` to ``counts``; returns the characters that the next ones may start with."""
+    run = np.concatenate((before, new))
+    buckets, rolling = [], np.zeros(len(run), np.uint32)
     for size in _SIZES:
-        rolling = rolling[: len(kept) - size + 1] * np.uint32(0x01000193) + kept[size - 1 :] + np.uint32(1)
-        mixed = (rolling ^ (rolling >> np.uint32(15))) * np.uint32(0x85EBCA6B)
-        buckets.append(mixed >> np.uint32(16))
-    return np.concatenate(buckets).astype(np.int64)
+        rolling = rolling[: max(0, len(run) - size + 1)] * np.uint32(0x01000193) + run[size - 1 :] + np.uint32(1)
+        ending = rolling[max(0, len(before) - size + 1) :]
+        buckets.append(((ending ^ (ending >> np.uint32(15))) * np.uint32(0x85EBCA6B)) >> np.uint32(16))
+    counts += np.bincount(np.concatenate(buckets), minlength=_BUCKETS)
+    return run[1 - max(_SIZES) :]
 
 
 def _has_letter(text: str | None) -> bool:
@@ -77,7 +95,12 @@ def _has_letter(text: str | None) -> bool:
 
 def _margins(texts: list[str], weights: np.ndarray) -> np.ndarray:
     """Mean weight per n-gram and bit of each text."""
-    return np.stack([weights[b].mean(0) if len(b := gram_buckets(t)) else np.zeros(weights.shape[1]) for t in texts])
+    margins = np.zeros((len(texts), weights.shape[1]))
+    for i, text in enumerate(texts):
+        counts = gram_counts(text)
+        at = np.flatnonzero(counts)
+        margins[i] = counts[at] @ weights[at] / max(1, counts.sum())
+    return margins
 
 
 def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
@@ -101,7 +124,7 @@ def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
         totals = np.zeros((len(languages), _BUCKETS))
         for frame in frames:
             for text, lang in zip(frame["text"], frame["lang"], strict=True):
-                totals[languages.index(lang)] += np.bincount(gram_buckets(text), minlength=_BUCKETS)
+                totals[languages.index(lang)] += gram_counts(text)
         at = np.nonzero(totals)
         yield pd.DataFrame({"language": at[0], "bucket": at[1], "n": totals[at]})
 

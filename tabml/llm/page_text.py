@@ -38,26 +38,53 @@ _BLOCK = T.StructType().add("slot", T.IntegerType()).add("text", T.StringType())
 _PAGE = T.StructType().add("structure", T.StringType()).add("blocks", T.ArrayType(_BLOCK))
 
 
-def main_slots(wrapper: list, letters: dict[int, int], linked: dict[int, int]) -> list[int]:
+def _page_parts(paths: dict[int, tuple[str, ...]], letters: dict[int, int]) -> dict[int, tuple[int, bool]]:
+    """For each slot, in how many page parts beside the article it stands, and whether an element marked as the article holds it.
+
+    Names like ``right-sidebar`` on the body, or on an element that has the page's title and most of its text, tell how the page
+    is laid out. So does a form around the page. These are no such parts.
+    """
+    held: dict[tuple[str, ...], int] = defaultdict(int)
+    titled = set()
+    for number, path in paths.items():
+        title = next((i for i, label in enumerate(path) if label.split(".")[0] == "h1"), 0)
+        titled.update(path[:i] for i in range(1, title + 1))
+        for i in range(1, len(path) + 1):
+            held[path[:i]] += letters[number]
+    total, found = sum(letters[number] for number in paths), {}
+    for number, path in paths.items():
+        asides, in_main = 0, False
+        for i, label in enumerate(path, 1):
+            tag, *names = label.split(".")
+            in_main = in_main or tag in MAIN_NAMES or not MAIN_NAMES.isdisjoint(names)
+            aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names) or not in_main and (tag == "header" or "header" in names)
+            asides += aside and tag != "body" and not (path[:i] in titled and held[path[:i]] * 2 >= total)
+        found[number] = asides, in_main
+    return found
+
+
+def main_slots(wrapper: list, letters: dict[int, int], linked: dict[int, int], fixed: frozenset[int] = frozenset()) -> list[int]:
     """Numbers of the slots that hold the main text, given each slot's characters and those inside links.
 
     If the site marks its article, these are the slots in it. Otherwise they are those under the
-    element with most text, where a slot counts fully for its parent and half for the element above.
+    element with most text, where a slot counts fully for its parent and half for the element above. Slots in ``fixed``
+    have the same text on all pages, so they don't count there.
     """
-    allowed = {}
-    for number, path in enumerate(slots(wrapper)):
-        parts = [label.split(".") for label in path]
-        main = [i for i, names in enumerate(parts) if not MAIN_NAMES.isdisjoint(names)]
-        headed = any(names[0] == "header" or "header" in names for names in parts[: main[0] if main else None])
-        aside = any(names[0] in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names[1:]) for names in parts)
-        if letters.get(number) and not headed and not aside:
-            allowed[number] = (path, bool(main))
-    marked = [number for number, (_, main) in allowed.items() if main]
+    paths = {number: path for number, path in enumerate(slots(wrapper)) if letters.get(number)}
+    parts = _page_parts(paths, letters)
+    marked = [number for number, (asides, main) in parts.items() if main and not asides]
     if marked:
         return marked
-    plain = {n: path for n, (path, _) in allowed.items() if linked.get(n, 0) * 2 < letters[n]}
+    plain = {n: path for n, path in paths.items() if linked.get(n, 0) * 2 < letters[n]}
+    # An article inside an element named like a page part: the fewest such names around it tell it from the parts beside it.
+    least = min((parts[n][0] for n in plain if parts[n][1]), default=0)
+    inner = [number for number, (asides, main) in parts.items() if main and asides == least]
+    plain = {n: path for n, path in plain.items() if not parts[n][0]}
+    if least and sum(letters[n] for n in inner) > sum(letters[n] for n in plain):
+        return inner
+    counted = {n: path for n, path in plain.items() if n not in fixed} or plain
     weight: dict[tuple[str, ...], float] = defaultdict(float)
-    for number, path in plain.items():
+    for number, path in counted.items():
         weight[path] += letters[number]
         weight[path[:-1]] += letters[number] / 2
         weight[path[:-2]] += letters[number] / 4
@@ -109,7 +136,12 @@ def _places(wrappers: pd.Series, structures: pd.Series) -> pd.Series:
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _chosen(wrappers: pd.Series, totals: pd.Series) -> pd.Series:
     return pd.Series(
-        [main_slots(json.loads(w), {t["place"]: t["letters"] for t in s}, {t["place"]: t["linked"] for t in s}) for w, s in zip(wrappers, totals, strict=True)],
+        [
+            main_slots(
+                json.loads(w), {t["place"]: t["letters"] for t in s}, {t["place"]: t["linked"] for t in s}, frozenset(t["place"] for t in s if t["fixed"])
+            )
+            for w, s in zip(wrappers, totals, strict=True)
+        ],
         dtype=object,
     )
 
@@ -125,11 +157,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = pages.select("page_id", "url", host.alias("host"), _parsed("html").alias("page"))
     # Stored, since parsing costs most and its result is needed for the wrappers and for the texts.
     parsed = stored(parsed.select("page_id", "url", "host", F.xxhash64("page.structure").alias("key"), "page.structure", "page.blocks"))
-    letters = F.transform("blocks", lambda b: F.struct(b["slot"].alias("slot"), F.length(b["text"]).alias("letters"), b["linked"].alias("linked")))
+    letters = F.transform(
+        "blocks",
+        lambda b: F.struct(b["slot"].alias("slot"), F.length(b["text"]).alias("letters"), b["linked"].alias("linked"), F.xxhash64(b["text"]).alias("hash")),
+    )
     totals = stored(
         parsed.select("host", "key", "structure", F.explode_outer(letters).alias("block"))
         .groupBy("host", "key", "structure", "block.slot")
-        .agg(F.sum("block.letters").alias("letters"), F.sum("block.linked").alias("linked"))
+        .agg(
+            F.sum("block.letters").alias("letters"), F.sum("block.linked").alias("linked"),
+            F.min("block.hash").alias("low"), F.max("block.hash").alias("high"),
+        )
     )
     structures = totals.select("host", "key", "structure").distinct()
     aligned = structures.select("host", "key", F.col("structure").alias("wrapper")).repartitionByRange("host", "key").sortWithinPartitions("host", "key")
@@ -140,8 +178,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     placed = stored(structures.join(wrappers, "host").select("host", "key", _places("wrapper", "structure").alias("places")))
     sums = (
         totals.where("slot >= 0").join(placed, ["host", "key"]).withColumn("place", F.get("places", "slot"))
-        .groupBy("host", "place").agg(F.sum("letters").alias("letters"), F.sum("linked").alias("linked"))
-        .groupBy("host").agg(F.collect_list(F.struct("place", "letters", "linked")).alias("totals"))
+        .groupBy("host", "place")
+        .agg(F.sum("letters").alias("letters"), F.sum("linked").alias("linked"), (F.min("low") == F.max("high")).alias("fixed"))
+        .groupBy("host").agg(F.collect_list(F.struct("place", "letters", "linked", "fixed")).alias("totals"))
     )
     chosen = wrappers.join(sums, "host").select("host", _chosen("wrapper", "totals").alias("chosen"))
     kept = stored(placed.join(chosen, "host").select("host", "key", F.transform("places", lambda p: F.array_contains("chosen", p)).alias("kept")))
