@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Odd multipliers of the two polynomial hashes, with their inverses modulo 2**64.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _INVERSES = tuple(pow(b, -1, 2**64) for b in _BASES)
+#: Longer words are hashed one by one: polynomials modulo 2**64 have equal values for some pairs of long words.
+_LONG_WORD = 64
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -66,7 +69,10 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
     """64-bit hash of each word."""
-    return _run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, which) + (ends - starts).astype(np.uint64)
+    hashes = _run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, which) + (ends - starts).astype(np.uint64)
+    for i in np.flatnonzero(ends - starts > _LONG_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]], seed=which)
+    return hashes
 
 
 def gram_hashes(hashes: np.ndarray, size: int, which: int = 0) -> np.ndarray:
