@@ -5,12 +5,13 @@ Layout under the store's folder:
 - ``ids/<shard>.bin``: the raw little-endian ids of consecutive documents, 16 bits each
   if the vocabulary allows, else 32. Nothing else is in the file, so trainers can map it.
 - ``shards``: one row per shard with its file name and the number of ids before it.
-- ``index``: one row per key bucket holding a minimal perfect hash function, and for each of
-  its slots a 32-bit key fingerprint, the shard, and the offset and number of the ids.
+- ``index/bucket=<n>``: one file per key bucket holding a minimal perfect hash function, and for each
+  of its slots a 32-bit key fingerprint, the shard, and the offset and number of the ids.
 
-A lookup hashes a key to its bucket and slot, compares the fingerprint and reads that
-range: constant work however large the store is. Absent keys are reported as not found,
-but for one in four billion, whose fingerprint agrees by chance.
+A lookup hashes a key to its bucket and slot, compares the fingerprint and reads that range.
+For keys in few buckets only the files of those are read, so one key costs one bucket however many
+documents the store has. Absent keys are reported as not found, but for one in four billion, whose
+fingerprint agrees by chance.
 
 Documents are written in ascending ``doc_id``; a null or empty text has only the end id.
 Of repeated keys every row is written and the first is indexed.
@@ -34,6 +35,8 @@ from tabml.llm.token_ids import encoder, tokenizer_json
 
 LOCATION = "doc_id long, shard string, number int, offset long, length long"
 INDEX = "bucket int, levels binary, bits binary, slots binary"
+# Up to this many buckets are named to the scan of the index; a lookup in more of them reads the whole index.
+FEW_BUCKETS = 1000
 SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
 
 
@@ -145,7 +148,9 @@ def write_store(docs: DataFrame, folder: str, end_id: int = 1, tokenizer: str |
 
     buckets = max(1, -(-locations.count() // bucket_keys))
     keyed = locations.where("doc_id is not null").withColumn("bucket", _bucket(buckets))
-    keyed.groupBy("bucket").applyInPandas(index_bucket, INDEX).withColumn("buckets", F.lit(buckets)).write.parquet(f"{folder}/index")
+    keyed.groupBy("bucket").applyInPandas(index_bucket, INDEX).withColumn("buckets", F.lit(buckets)).write.partitionBy("bucket").parquet(
+        f"{folder}/index"
+    )
 
 
 def _vocabulary_size(definition: str) -> int:
@@ -160,7 +165,7 @@ def _bucket(buckets: int):
 
 def look_up(keys: DataFrame, folder: str) -> DataFrame:
     """Where the ids of each distinct ``doc_id`` of ``keys`` lie: shard number, offset, length; absent keys give no row."""
-    index = keys.sparkSession.read.parquet(f"{folder}/index")
+    index = keys.sparkSession.read.schema(f"{INDEX}, buckets int").parquet(f"{folder}/index")
     first = index.select("buckets").first()
     buckets = first[0] if first else 1
 
@@ -177,6 +182,9 @@ def look_up(keys: DataFrame, folder: str) -> DataFrame:
         return pd.DataFrame({"doc_id": ids[found], "number": hit["shard"], "offset": hit["offset"], "length": hit["length"]})
 
     wanted = keys.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct().withColumn("bucket", _bucket(buckets))
+    needed = [row["bucket"] for row in wanted.select("bucket").distinct().limit(FEW_BUCKETS + 1).collect()]
+    if len(needed) <= FEW_BUCKETS:
+        index = index.where(F.col("bucket").isin(needed))
     return wanted.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(find, "doc_id long, number int, offset long, length long")
 
 

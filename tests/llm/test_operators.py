@@ -94,7 +94,7 @@ def test_exchange_brings_small_partitions_near_the_bound(spark):
     assert bound < sequences(300) < apart and sequences(300) <= 1.03 * bound
 
 
-def test_store_returns_what_was_written(docs, texts, tokenizer, tmp_path):
+def test_store_returns_what_was_written(docs, texts, tokenizer, tmp_path, capsys):
     folder = f"file://{tmp_path}/store"
     token_store.write_store(docs, folder, bucket_keys=7)
     wanted = docs.select("doc_id").union(docs.select(F.lit(10_000_000).cast("long")))
@@ -106,6 +106,11 @@ def test_store_returns_what_was_written(docs, texts, tokenizer, tmp_path):
         row = got[doc_id]
         assert (row.start, row.n_tokens, row.ids, row.ids_crc32) == (start, len(ids), ids, zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+    # One key reads the folder of its bucket alone.
+    one = token_store.look_up(docs.where("doc_id = 3").select("doc_id"), folder)
+    one.explain("formatted")
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", capsys.readouterr().out)
+    assert [r.doc_id for r in one.collect()] == [3]
 
 
 def test_components_of_chains_and_stars(spark):
