@@ -35,13 +35,13 @@ FEED_TYPES = {
     "y": "double",
     "z": "double",
 }
-FEED_SCHEMA = ", ".join(f"`{c}` {FEED_TYPES[c]}" for c in FEED_COLUMNS)
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A comma that is followed by an even number of double quotes, i.e. not inside a quoted field.
 _FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_SCIENTIFIC = _DECIMAL[:-1] + r"([eE][+-]?[0-9]+)?$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _NUMERIC_KIND = {"bigint": _INTEGER, "int": _INTEGER, "double": _DECIMAL}
 
@@ -49,12 +49,15 @@ _NUMERIC_KIND = {"bigint": _INTEGER, "int": _INTEGER, "double": _DECIMAL}
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed rows of every CSV file under ``path`` (headers skipped, bad fields null).
 
-    Empty lines are skipped and a carriage return ending a line is not data;
-    quotes around a field are removed; short lines get null trailing fields
-    and extra fields are dropped. Text keeps case and spaces.
+    Lines that are empty or hold only blanks are skipped and a carriage return ending a
+    line is not data; quotes around a field are removed; short lines get null trailing
+    fields and extra fields are dropped. Text keeps case and spaces.
     """
-    return (
-        spark.read.schema(FEED_SCHEMA)
+    # Decimals are read as text first: the reader would also take '0.7d' and 'NaN' for numbers.
+    decimals = [c for c in FEED_COLUMNS if FEED_TYPES[c] == "double"]
+    schema = ", ".join(f"`{c}` {'string' if c in decimals else FEED_TYPES[c]}" for c in FEED_COLUMNS)
+    rows = (
+        spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("timestampFormat", TIME_FORMAT)
@@ -65,6 +68,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", True)
         .csv(path)
     )
+    return rows.withColumns({c: F.when(F.col(c).rlike(_SCIENTIFIC), F.col(c)).try_cast("double") for c in decimals})
 
 
 def _unquote(field: Column) -> Column:

@@ -118,3 +118,13 @@ def test_quarantine_report_counts_every_bad_line_once(spark, sf_small):
     ingest.csv_listing_ingest(spark, sf_small).count()
     assert sum(r["lines"] for r in report) == ingest.quarantine(spark, sf_small).count() > 0
     assert {r["reason"] for r in report} <= {"field_count", *feed.FEED_COLUMNS}
+
+
+def test_scan_takes_only_plain_numbers_for_decimals(spark, tmp_path):
+    # Made-up fields, some of which Java alone would read as numbers.
+    fields = {"0.7": 0.7, "+.5": 0.5, "7.": 7.0, "1e3": 1000.0, "0.7d": None, "NaN": None, "Infinity": None, "0x1p3": None, " 1": None, "": None}
+    lines = [GOOD.replace("0.39", field) for field in fields]
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *lines]))
+    rows = feed.scan_csv(spark, str(tmp_path)).collect()
+    assert [r.carat for r in rows] == list(fields.values())
+    assert {(r.listing_id, r.price, r.z) for r in rows} == {(20000000526, 653, 2.91)}
