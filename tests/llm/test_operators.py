@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabml.llm import decontamination, language, line_chunks, neighbours, packing, page_text, page_wrappers, repeated_passages, sharding, simhash, token_ids, token_store
+from tabml.sources.tables import recorded_work
 from tabml.llm.components import components
 
 SCHEMA = "doc_id long, text string, part string, start string, shard string"
@@ -235,6 +236,14 @@ def test_neighbours_are_exact_cosines_in_order(spark):
     assert neighbours.nearest(few, few).count() == 6
 
 
+def test_neighbour_search_stores_each_vector_once(spark):
+    vectors = np.random.default_rng(2).normal(size=(60, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<float>")
+    with recorded_work() as made:
+        assert neighbours.nearest(table, table.where("id % 50 = 0")).count() == 10
+    assert max(spark.read.parquet(folder).count() for folder in made) == 60
+
+
 def test_languages_of_unseen_texts(spark):
     alphabets = {"aa": "abcde ", "bb": "efghi ", "cc": "ijkla "}
     rng = random.Random(5)
