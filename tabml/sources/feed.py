@@ -92,8 +92,11 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     df = lines.withColumn("_text", text).filter(
         (F.col("_text") != "") & (F.col("_text") != FEED_HEADER) & (F.col("line_no") != 1)
     )
-    # Quotes are removed in a projection of their own, once per field.
-    df = df.withColumn("_fields", F.transform(F.split(F.col("_text"), _FIELD_SEPARATOR), _unquote))
+    # The search for commas outside quotes is slow, and most lines have no quotes.
+    quoted = F.transform(F.split(F.col("_text"), _FIELD_SEPARATOR), _unquote)
+    fields = F.when(F.contains("_text", F.lit('"')), quoted).otherwise(F.split(F.col("_text"), ","))
+    # Exploding a one-element array keeps the optimizer from splitting the line anew for every check of a field.
+    df = df.select("file_name", "line_no", "_text", F.explode(F.array(fields)).alias("_fields"))
     raw = {c: F.get(F.col("_fields"), i) for i, c in enumerate(FEED_COLUMNS)}
 
     checks: list[tuple[Column, str]] = [(F.size("_fields") != len(FEED_COLUMNS), "field count")]

@@ -128,3 +128,9 @@ def test_scan_takes_only_plain_numbers_for_decimals(spark, tmp_path):
     rows = feed.scan_csv(spark, str(tmp_path)).collect()
     assert [r.carat for r in rows] == list(fields.values())
     assert {(r.listing_id, r.price, r.z) for r in rows} == {(20000000526, 653, 2.91)}
+
+
+def test_validation_splits_a_line_once(spark, sf_small):
+    plan = ingest.quarantine_report(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    # One split for lines with quotes and one for the others.
+    assert plan.count("split(") == 2
