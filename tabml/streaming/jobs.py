@@ -60,8 +60,9 @@ def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
 
 def _write_version(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One file, since the counts are few; it appears as a whole or not at all.
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        # One file, since the counts are few; it appears as a whole or not at all. The counting itself stays
+        # spread: a single task would hold the buffers of all partitions at once.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
