@@ -161,17 +161,18 @@ def append_writer(rows: DataFrame, table: str, checkpoint: str) -> DataStreamWri
 # --- feed ingest ----------------------------------------------------------------
 
 
-def feed_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 10) -> DataFrame:
+def feed_file_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Numbered lines of the CSV feed files arriving under ``folder``.
 
     Each file is read whole (a few hundred kilobytes) and split into lines, so
-    line numbers are exact; file_name is the path relative to ``folder``.
+    line numbers are exact; file_name is the path relative to ``folder``. A micro-batch takes files of
+    ``bytes_per_batch`` together, so their number does not slow the stream down.
     """
     files = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(folder)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
