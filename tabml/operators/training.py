@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 SEED = 42
 
+# Rows a task holds while trees grow, about. A row takes some hundred bytes there, many times its size in a file.
+PARTITION_ROWS = 500_000
 
 # Memory for split statistics per training pass: more nodes are split per pass
 # over the data, so deep trees need fewer passes.
@@ -31,6 +33,19 @@ CACHE_NODE_IDS = True
 CHECKPOINT_PASSES = 10
 
 
+def in_parts(rows: DataFrame, most: int = PARTITION_ROWS) -> DataFrame:
+    """``rows`` for a fit, dealt anew if their partitions would hold more than about ``most`` rows each.
+
+    Partitions read from files are cut by bytes, so those of narrow rows hold many. Rows are dealt and ordered by their
+    content, hence a repeated fit draws the same samples.
+    """
+    parts = -(-rows.count() // most)
+    if parts <= rows.rdd.getNumPartitions():
+        return rows
+    content = F.xxhash64(*rows.columns)
+    return rows.repartition(parts, content).sortWithinPartitions(content)
+
+
 def forest(num_trees: int = 20, max_depth: int = 10, seed: int = SEED, split_memory_mb: int = SPLIT_MEMORY_MB) -> RandomForestClassifier:
     """Random forest: gini, 32 bins, sqrt(features) per split, bootstrap, 1 row per node."""
     return RandomForestClassifier(

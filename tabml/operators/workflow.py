@@ -22,8 +22,6 @@ from tabml.sources.tables import write_and_reread
 # The search grid: number of trees by maximum depth.
 GRID_TREES = (3, 10, 20)
 GRID_DEPTHS = (3, 10, 20)
-# Rows per partition of the stored training tables.
-PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -86,14 +84,15 @@ def prepare(rows: DataFrame, spec: FeatureSpec, folder: str) -> Prepared:
     feats, label = fit_preprocessing(train_raw, spec)
     keep = [spec.key, *spec.kept, "features", "label"]
     # One partition per core at least, since a fit's passes are only as parallel as its
-    # input, and more once partitions would exceed PARTITION_ROWS.
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-train_raw.count() // PARTITION_ROWS))
+    # input, and more once partitions would exceed training.PARTITION_ROWS.
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-train_raw.count() // training.PARTITION_ROWS))
 
     def stored(part: DataFrame, columns: list[str], name: str) -> DataFrame:
         table = label.transform(feats.transform(part)).select(*columns).repartition(parts, spec.key, *spec.kept)
         return write_and_reread(table, f"{folder}/{name}")
 
-    return Prepared(feats, label, train_raw, test_raw, stored(train_raw, [*keep, "fold"], "train"), stored(test_raw, keep, "test"))
+    train = training.in_parts(stored(train_raw, [*keep, "fold"], "train"))
+    return Prepared(feats, label, train_raw, test_raw, train, stored(test_raw, keep, "test"))
 
 
 def search(prepared: Prepared) -> CrossValidatorModel:

@@ -11,8 +11,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tabml.operators import bootstrap, importance, sampling
+from tabml.operators import bootstrap, importance, sampling, training
 from tabml.operators.positions import numbered
+from tabml.operators.similar_rows import similar_pairs
 from tabml.operators.weighted_sample import weighted_sample
 from tabml.plans import catalog, classifier, features, ingest, listings, preparation, pricing, promotion, scores
 
@@ -177,3 +178,12 @@ def test_current_table_follows_a_replaced_source(spark, sf_small, tmp_path):
         part.write.mode("overwrite").parquet(f"{tmp_path}/diamonds.parquet")
         want = {r.listing_id for r in spark.read.parquet(f"{tmp_path}/diamonds.parquet").collect()}
         assert {r.listing_id for r in listings.latest_listing_version(spark, str(tmp_path)).collect()} == want
+
+
+def test_rows_for_a_fit_are_dealt_evenly_and_alike_each_time(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "id % 7 AS grade")
+    assert training.in_parts(rows) is rows
+    parts = training.in_parts(rows, 100).withColumn("part", F.spark_partition_id())
+    first = parts.collect()
+    assert first == parts.collect() and {r.id for r in first} == set(range(1000))
+    assert max(r["count"] for r in parts.groupBy("part").count().collect()) < 200
