@@ -30,7 +30,7 @@ def fit_classifier(rows: DataFrame) -> PipelineModel | None:
     if classes < 2:
         return None
     feats, label = workflow.fit_preprocessing(rows, SPEC)
-    forest = training.forest(20, 10).fit(label.transform(feats.transform(rows)))
+    forest = training.forest(20, 10).fit(training.in_parts(label.transform(feats.transform(rows)).select("features", "label")))
     return PipelineModel(stages=[*feats.stages, forest])
 
 
