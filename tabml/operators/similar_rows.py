@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ def similar_pairs(rows: DataFrame, key: str, equal: Sequence[str], tolerances: M
     """Pairs of different keys, the smaller first (``key``, ``other_<key>``), of which any two rows are alike.
 
     Alike rows are equal in the ``equal`` columns and differ by less than its tolerance in each measure; nulls match nothing. The measures of
-    ``grid`` cut space into cells a tolerance wide. A row can only be like rows of its own and the adjoining cells, so one side of the join is
-    copied to these. Cells make up the join key, so rows spread finely, and Spark splits a crowded cell among tasks.
+    ``grid`` cut space into cells a tolerance wide. A row can only be like rows of its own and the adjoining cells. Of two adjoining cells
+    one comes first, so one side of the join is copied only to its own cell and those that come after it. Cells make up the join key, so rows
+    spread finely, and Spark splits a crowded cell among tasks.
     """
     columns = [*equal, *tolerances]
     distinct = rows.select(key, *columns).dropna().distinct()
@@ -21,11 +23,12 @@ def similar_pairs(rows: DataFrame, key: str, equal: Sequence[str], tolerances: M
     cells = {c: F.floor(F.col(c) / (tolerances[c] * 1.001)) for c in grid}
     left = distinct.withColumns({f"_cell_{c}": cell for c, cell in cells.items()})
     right = distinct.withColumns({f"_cell_{c}": cell for c, cell in cells.items()})
-    for c in grid:
-        right = right.withColumn(f"_cell_{c}", F.explode(F.array(*[F.col(f"_cell_{c}") + i for i in (-1, 0, 1)])))
+    steps = [step for step in product((-1, 0, 1), repeat=len(grid)) if step >= (0,) * len(grid)]
+    onward = F.array(*[F.struct(*[(F.col(f"_cell_{c}") + i).alias(f"_cell_{c}") for c, i in zip(grid, step, strict=True)]) for step in steps])
+    right = right.select(key, *columns, F.inline(onward))
     right = right.withColumnsRenamed({c: f"other_{c}" for c in (key, *tolerances)})
-    alike = F.col(key) < F.col(f"other_{key}")
+    alike = F.col(key) != F.col(f"other_{key}")
     for c, tolerance in tolerances.items():
         alike &= F.abs(F.col(c) - F.col(f"other_{c}")) < tolerance
     joined = left.join(right, [*equal, *[f"_cell_{c}" for c in grid]]).where(alike)
-    return joined.select(key, f"other_{key}").distinct()
+    return joined.select(F.least(key, f"other_{key}").alias(key), F.greatest(key, f"other_{key}").alias(f"other_{key}")).distinct()

@@ -187,3 +187,14 @@ def test_rows_for_a_fit_are_dealt_evenly_and_alike_each_time(spark):
     first = parts.collect()
     assert first == parts.collect() and {r.id for r in first} == set(range(1000))
     assert max(r["count"] for r in parts.groupBy("part").count().collect()) < 200
+
+
+def test_alike_rows_are_found_across_cells_with_few_copies(spark):
+    points = np.random.default_rng(3).uniform(-1, 1, (300, 2))
+    rows = spark.createDataFrame([(i, "a", *map(float, p)) for i, p in enumerate(points)], "id long, kind string, x double, y double")
+    pairs = similar_pairs(rows, "id", ["kind"], {"x": 0.2, "y": 0.2}, ["x", "y"])
+    want = [(i, j) for i in range(300) for j in range(i + 1, 300) if (abs(points[i] - points[j]) < 0.2).all()]
+    assert sorted(map(tuple, pairs.collect())) == want
+    # Its own cell and half of the eight around it.
+    plan = pairs._jdf.queryExecution().analyzed().toString()
+    assert plan.count("struct(_cell_x") == 5
