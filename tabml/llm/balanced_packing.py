@@ -113,7 +113,7 @@ class _Chunk:
     def add(self, doc_id: int | None, start: int, doc_tokens: int, ids: bytes) -> None:
         """Take in ids of a document, in equal pieces if they are longer than a sequence."""
         count = len(ids) // 4
-        cuts = np.linspace(0, count, -(-count // self.capacity) + 1).astype(int).tolist()
+        cuts = [0, count] if count <= self.capacity else np.linspace(0, count, -(-count // self.capacity) + 1).astype(int).tolist()
         for begin, end in zip(cuts, cuts[1:]):
             self.pieces.append((doc_id, start + begin, doc_tokens, ids[4 * begin : 4 * end]))
         self.tokens += count

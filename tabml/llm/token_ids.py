@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
-
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a worker keeps; at about 250 bytes each this bounds the cache to some 100 MB.
 CACHED_WORDS = 400_000
 #: White space to Python's ``str.split``, but parts of words to the tokenizer.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile(rf"[\S{_SEPARATORS}]+")
+#: Letters that normalisation only makes small, then punctuation: the tokenizer cuts such a word between the two.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -38,25 +39,32 @@ class _WordIds(dict):
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenize = self.tokenizer.model.tokenize
+        # The vocabulary spells letters outside ASCII by their UTF-8 bytes.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if word in self.older:
             ids = self.older[word]
-        elif word.isascii() and word[:-1].isalpha() and word[-1] in ".,":
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():
-            lower = word.lower()
-            if lower != word:
+        elif plain := _PLAIN_WORD.fullmatch(word):
+            letters, punctuation = plain.groups()
+            lower = letters.lower()
+            if punctuation:
+                ids = self[lower] + self[punctuation]
+            elif lower != word:
                 ids = self[lower]
             else:
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+                found = self.tokenize(word if word.isascii() else word.translate(self.spelling))
+                ids = struct.pack(f"<{len(found)}I", *[t.id for t in found])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(self) >= CACHED_WORDS // 2:
             self.older = dict(self)
             self.clear()

@@ -72,6 +72,15 @@ def test_ids_of_words_are_those_of_the_whole_text(tokenizer):
         assert [*np.frombuffer(encode(text), "<u4"), 1] == ids_of(tokenizer, text)
 
 
+def test_a_word_is_tokenised_once_for_all_its_spellings(tokenizer):
+    words, seen = token_ids._WordIds(token_ids.tokenizer_json()), []
+    tokenize = words.tokenize
+    words.tokenize = lambda word: seen.append(word) or tokenize(word)
+    for word in ["Größe", "größe,", "GRÖßE***", "größe", "größe's", "größe'", "größe<|endoftext|>", "größe2.", "gro\u0308ße"]:
+        assert [*np.frombuffer(words[word], "<u4"), 1] == ids_of(tokenizer, word)
+    assert len([word for word in seen if word.startswith("gr")]) == 1
+
+
 def test_lower_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(3)
     for top in (20, 60, 100):
